@@ -8,8 +8,12 @@ each partition, and shifted by the totals of all earlier partitions. The
 per-partition totals table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.
 
-The ordering columns must be unique per row; then the result is the same
-whatever the input partitioning, and a recomputed task reproduces it.
+The ordering columns must be unique per row. The numbered rows are
+checkpointed to the shared ``spark.checkpoint.dir`` before they are read twice
+(once to number, once to total): range bounds are sampled at run time, and two
+evaluations of the same range exchange need not agree, so both passes must read
+one stored copy. The result is then the same whatever the partitioning, and a
+task recomputed after a lost executor reads the stored numbering.
 """
 
 from __future__ import annotations
@@ -43,9 +47,16 @@ def prefix_sums(
         .sortWithinPartitions(*order_cols)
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright("__mid", _PART_BITS))
+        .checkpoint(eager=True)
     )
-    within = Window.partitionBy("__part").orderBy("__mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("__run", F.sum("__w").over(within))
+    if weight is None:
+        index = F.col("__mid") - F.shiftleft(F.col("__part"), _PART_BITS)
+        local = ranged.withColumn("__run", index + F.lit(1))
+    else:
+        within = Window.partitionBy("__part").orderBy("__mid").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        local = ranged.withColumn("__run", F.sum("__w").over(within))
     totals = ranged.groupBy("__part").agg(F.sum("__w").alias("__total"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__base"))

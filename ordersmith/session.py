@@ -32,11 +32,20 @@ def build_session(master: str = "local[*]", app_name: str = "ordersmith", **conf
     return spark
 
 
+def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Set the checkpoint folder only where the session has none; returns the one in use."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs write scratch data there."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
