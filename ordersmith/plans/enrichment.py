@@ -246,3 +246,9 @@ def order_payments_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gated_enriched_orders(*latest_raw(spark, tables_dir))
+
+
+def export_orders_json_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ordersmith.sources.exports import orders_as_json
+
+    return orders_as_json(enriched_orders_query(spark, tables_dir))

@@ -51,3 +51,11 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return path.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
