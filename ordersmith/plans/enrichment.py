@@ -71,22 +71,15 @@ def product_dimension(products: DataFrame) -> DataFrame:
     )
 
 
-def enriched_cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Priced order lines: cart values first, catalogue values as fallback,
-    quoted cart totals trusted over recomputed ones."""
-    rows = carts.select(
+def priced_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
+    """Every cart line priced: cart values first, catalogue values as fallback,
+    quoted cart totals trusted over recomputed ones. Lines keep their cart row's
+    ``record_pos`` and array index ``idx``, which order them within the order."""
+    lines = carts.select(
         F.col("id").alias("order_id"),
         F.col("userId").alias("customer_id"),
         "record_pos",
-        "products",
-        F.size("products").alias("n_lines"),
-    )
-    offsets = sequence_within_groups(
-        rows.drop("products"), ["order_id"], ["record_pos"], F.greatest(F.col("n_lines"), F.lit(0)), "line_offset"
-    )
-    lines = (
-        rows.join(offsets.select("order_id", "record_pos", "line_offset"), ["order_id", "record_pos"])
-        .select("order_id", "customer_id", "line_offset", F.posexplode("products").alias("idx", "p"))
+        F.posexplode("products").alias("idx", "p"),
     )
     catalogue = product_dimension(products).select(
         "product_id",
@@ -103,7 +96,8 @@ def enriched_cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(
         "order_id",
         "customer_id",
-        (F.col("line_offset") + F.col("idx")).cast("int").alias("line_sequence"),
+        "record_pos",
+        "idx",
         F.col("p.id").alias("product_id"),
         F.coalesce(F.col("p.title"), F.col("cat_title")).alias("title"),
         "category",
@@ -116,6 +110,34 @@ def enriched_cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def enriched_cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
+    """Priced lines with ``line_sequence``: the 0-based place of the line within its
+    order by (record_pos, array index), so a repeated cart adds its lines again.
+
+    The sequence restarts per order; it comes from range-partitioned prefix sums
+    over cart rows weighted by their line counts, so a cart repeated many times
+    is spread over several tasks instead of one window partition."""
+    rows = carts.select(
+        F.col("id").alias("order_id"), "record_pos", F.greatest(F.size("products"), F.lit(0)).alias("n_lines")
+    )
+    offsets = sequence_within_groups(rows, ["order_id"], ["record_pos"], F.col("n_lines"), "line_offset")
+    lines = priced_lines(carts, products)
+    return lines.join(offsets.select("order_id", "record_pos", "line_offset"), ["order_id", "record_pos"]).select(
+        "order_id",
+        "customer_id",
+        (F.col("line_offset") + F.col("idx")).cast("int").alias("line_sequence"),
+        "product_id",
+        "title",
+        "category",
+        "price",
+        "quantity",
+        "discount",
+        "gross_line_amount",
+        "net_line_amount",
+        "discount_amount",
+    )
+
+
 def cart_order_totals(lines: DataFrame) -> DataFrame:
     """Per order: items, gross, discount and net, and the quoted shipping cost."""
     agg = lines.groupBy("order_id", "customer_id").agg(
@@ -154,29 +176,56 @@ def order_payments(headers: DataFrame) -> DataFrame:
     ).select("order_id", "customer_id", "pd.*")
 
 
+def _line_item(lines: DataFrame) -> F.Column:
+    return F.struct(F.col("product_id").alias("id"), "title", "category", "price", "quantity", "discount")
+
+
 def nest_lines(lines: DataFrame) -> DataFrame:
     """Each order's line items as an array in line_sequence order."""
-    item = F.struct(
-        F.col("product_id").alias("id"), "title", "category", "price", "quantity", "discount"
+    return lines.groupBy("order_id").agg(_sorted_items(lines).alias("products"))
+
+
+def _sorted_items(lines: DataFrame) -> F.Column:
+    """Line items sorted by their place in the order: ``line_sequence`` when the
+    lines carry it, else (record_pos, array index), which gives the same order."""
+    if "line_sequence" in lines.columns:
+        key = F.struct(F.col("line_sequence").alias("a"), F.lit(0).cast("long").alias("b"))
+    else:
+        key = F.struct(F.col("record_pos").alias("a"), F.col("idx").cast("long").alias("b"))
+    keyed = F.struct(key.alias("k"), _line_item(lines).alias("v"))
+    return F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["v"])
+
+
+def order_documents_body(lines: DataFrame) -> DataFrame:
+    """Totals, shipping and the nested product list of every order, from one
+    aggregation over its lines (one shuffle of the lines, not one per result)."""
+    agg = lines.groupBy("order_id", "customer_id").agg(
+        F.sum("quantity").alias("total_items"),
+        F.coalesce(F.sum(cents(F.col("gross_line_amount"))), F.lit(0)).alias("gross_c"),
+        F.coalesce(F.sum(cents(F.col("discount_amount"))), F.lit(0)).alias("disc_c"),
+        _sorted_items(lines).alias("products"),
     )
-    return lines.groupBy("order_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("line_sequence").alias("k"), item.alias("v")))),
-            lambda x: x["v"],
-        ).alias("products")
+    gross = from_cents(F.col("gross_c"))
+    return agg.select(
+        "order_id",
+        "customer_id",
+        "products",
+        "total_items",
+        gross.alias("gross_amount"),
+        from_cents(F.col("disc_c")).alias("total_discount_amount"),
+        from_cents(F.col("gross_c") - F.col("disc_c")).alias("net_amount"),
+        shipping_cost(F.col("total_items"), gross).alias("shipping_cost"),
     )
 
 
 def build_enriched_orders(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Nested order documents from one snapshot of each raw table (gates not run)."""
     headers = order_headers(carts)
-    lines = enriched_cart_lines(carts, products)
-    totals = cart_order_totals(lines)
+    body = order_documents_body(priced_lines(carts, products))
     signups = customer_signup_dates(headers)
     customers = customer_dimension(users).drop("record_pos")
     docs = (
-        headers.join(totals, ["order_id", "customer_id"])
-        .join(nest_lines(lines), "order_id")
+        headers.join(body, ["order_id", "customer_id"])
         .join(customers, "customer_id", "left")
         .join(signups.select("customer_id", "signup_date"), "customer_id", "left")
     )

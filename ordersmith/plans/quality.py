@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from ordersmith.functions import iso_date, iso_instant
 from ordersmith.sources.tables import latest_snapshot, read_table
 
-_NULL_TEXT = F.lit(None).cast("string")
 
 VIOLATION_COLUMNS = ("table_name", "dataset", "snapshot_ts", "record_pos", "id")
 
 
+def _null_text() -> Column:
+    return F.lit(None).cast("string")
+
+
 def _failures(checks: list[tuple[str, Column, Column]]) -> Column:
     """Array of (field, value) structs for the checks that fail on a row."""
     hits = [
@@ -60,9 +63,9 @@ def _docs_identity(docs: DataFrame) -> list[Column]:
 def cart_cast_violations(carts: DataFrame) -> DataFrame:
     """Cart rows whose owner, line product id or line quantity is null."""
     checks = [
-        ("userId", F.col("userId").isNull(), _NULL_TEXT),
-        ("products.id", _any_line("id"), _NULL_TEXT),
-        ("products.quantity", _any_line("quantity"), _NULL_TEXT),
+        ("userId", F.col("userId").isNull(), _null_text()),
+        ("products.id", _any_line("id"), _null_text()),
+        ("products.quantity", _any_line("quantity"), _null_text()),
     ]
     return (
         carts.select(*_carts_identity(carts), _failures(checks).alias("f"))
@@ -77,10 +80,10 @@ def doc_cast_violations(docs: DataFrame) -> DataFrame:
     ts = F.col("order_timestamp")
     signup = F.col("customer.signup_date")
     checks = [
-        ("order_id", F.col("order_id").isNull(), _NULL_TEXT),
-        ("customer.id", F.col("customer.id").isNull(), _NULL_TEXT),
-        ("products.id", _any_line("id"), _NULL_TEXT),
-        ("products.quantity", _any_line("quantity"), _NULL_TEXT),
+        ("order_id", F.col("order_id").isNull(), _null_text()),
+        ("customer.id", F.col("customer.id").isNull(), _null_text()),
+        ("products.id", _any_line("id"), _null_text()),
+        ("products.quantity", _any_line("quantity"), _null_text()),
         ("order_timestamp", ts.isNull() | iso_instant(ts).isNull(), ts),
         ("customer.signup_date", signup.isNull() | iso_date(signup).isNull(), signup),
     ]

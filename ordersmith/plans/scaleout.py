@@ -163,8 +163,10 @@ def build_synthetic_orders(templates: DataFrame, target_rows: int = DEFAULT_TARG
 
 
 def enriched_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched orders recomputed from the latest raw snapshots (never a stored dataset)."""
-    return gated_enriched_orders(*latest_raw(spark, tables_dir))
+    """Enriched orders recomputed from the latest raw snapshots (never a stored
+    dataset), checkpointed once because the scale-out reads them three times:
+    to count them, to plan the copies and to copy their lines."""
+    return gated_enriched_orders(*latest_raw(spark, tables_dir)).checkpoint(eager=True)
 
 
 # Entry points over a folder of tables.

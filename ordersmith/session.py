@@ -24,7 +24,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def build_session(master: str = "local[*]", app_name: str = "ordersmith", **conf: str) -> SparkSession:
     """A session for command-line runs and tests; clusters pass their own settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
