@@ -301,3 +301,25 @@ def export_orders_json_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ordersmith.sources.exports import orders_as_json
 
     return orders_as_json(enriched_orders_query(spark, tables_dir))
+
+
+def write_enriched_dataset(spark: SparkSession, tables_dir: str, interim_root: str) -> dict:
+    """Run the enrichment on the latest raw snapshots and append the documents as a
+    new ``enriched`` dataset, with a manifest row naming the source snapshots."""
+    import datetime as _dt
+
+    from ordersmith.sources.exports import append_order_dataset, as_order_documents
+
+    carts, users, products = latest_raw(spark, tables_dir)
+    docs = gated_enriched_orders(carts, users, products)
+    generated = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    sources = {
+        name: df.select(F.max("snapshot_ts")).first()[0].isoformat()
+        for name, df in (("carts", carts), ("users", users), ("products", products))
+    }
+    stored = as_order_documents(docs, "enriched", generated, "order_sequence")
+    return append_order_dataset(stored, interim_root, {
+        "dataset": "enriched",
+        "generated_at": generated,
+        "source_snapshots": ",".join(f"{k}={v}" for k, v in sorted(sources.items())),
+    })

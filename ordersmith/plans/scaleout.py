@@ -187,3 +187,26 @@ def synthetic_lines_query(spark: SparkSession, tables_dir: str, target_rows: int
 
 def synthetic_orders_query(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     return build_synthetic_orders(enriched_templates(spark, tables_dir), target_rows)
+
+
+def write_synthetic_dataset(spark: SparkSession, tables_dir: str, interim_root: str,
+                            target_rows: int = DEFAULT_TARGET_ROWS) -> dict:
+    """Recompute the enrichment from the latest raw snapshots, scale it to
+    ``target_rows`` and append the result as a new ``synthetic`` dataset, with a
+    manifest row holding the base and target counts."""
+    import datetime as _dt
+
+    from ordersmith.sources.exports import append_order_dataset, as_order_documents
+
+    templates = enriched_templates(spark, tables_dir)
+    base = templates.count()
+    docs = build_synthetic_orders(templates, target_rows)
+    generated = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stored = as_order_documents(docs, "synthetic", generated, "synthetic_sequence")
+    return append_order_dataset(stored, interim_root, {
+        "dataset": "synthetic",
+        "generated_at": generated,
+        "base_record_count": base,
+        "target_record_count": target_rows,
+        "generation_strategy": "block replication with jittered quantities and discounts",
+    })

@@ -55,3 +55,43 @@ def write_orders_jsonl(docs: DataFrame, path: str) -> None:
     ordered.select(document_record(ordered).alias("r")).select("r.*").write.options(**JSON_OPTIONS).mode(
         "errorifexists"
     ).json(path)
+
+
+def as_order_documents(docs: DataFrame, dataset: str, generated_at, position: str) -> DataFrame:
+    """Documents in the stored order-dataset layout: ISO text times and dates,
+    the dataset name and generation time, and ``record_pos`` from ``position``."""
+    return docs.select(
+        "order_id",
+        F.date_format("order_timestamp", ISO_UTC).alias("order_timestamp"),
+        F.struct(
+            F.col("customer.id").alias("id"),
+            F.col("customer.name").alias("name"),
+            F.col("customer.email").alias("email"),
+            F.col("customer.city").alias("city"),
+            F.date_format("customer.signup_date", "yyyy-MM-dd").alias("signup_date"),
+        ).alias("customer"),
+        "products",
+        "payment_details",
+        "shipping_cost",
+        "total_items",
+        "gross_amount",
+        "total_discount_amount",
+        "net_amount",
+        F.lit(dataset).alias("dataset"),
+        F.lit(generated_at).cast("timestamp").alias("generated_at"),
+        F.col(position).cast("long").alias("record_pos"),
+    )
+
+
+def append_order_dataset(docs: DataFrame, interim_root: str, manifest: dict) -> dict:
+    """Append one dataset to ``<interim_root>/order_docs.parquet`` (earlier datasets
+    stay), then a manifest row describing it; returns the manifest row."""
+    from pyspark.sql import Observation
+
+    root = interim_root.rstrip("/")
+    obs = Observation("documents")
+    docs.observe(obs, F.count(F.lit(1)).alias("documents")).write.mode("append").parquet(f"{root}/order_docs.parquet")
+    row = {**manifest, "documents": obs.get["documents"]}
+    spark = docs.sparkSession
+    spark.createDataFrame([row]).coalesce(1).write.mode("append").parquet(f"{root}/_manifest/{manifest['dataset']}")
+    return row
