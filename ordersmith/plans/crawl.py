@@ -249,3 +249,42 @@ __all__ = [
     "paged_scan",
     "required_key_coverage",
 ]
+
+
+def extract_resource(spark: SparkSession, resource: str, options: dict, out_root: str) -> DataFrame:
+    """Fetch one collection through the ``shop_api`` source, validate it and write
+    it as a new raw snapshot; returns the manifest row. An unknown resource,
+    an empty collection, a missing required key or a repeated id fails the
+    resource before anything is written. The fetched records are staged once,
+    so the checks and the write do not fetch the API again."""
+    import uuid
+
+    from ordersmith.operators.checks import enforce
+    from ordersmith.sources import rest_api
+
+    if resource not in REQUIRED_KEYS:
+        raise ValueError(f"unknown resource {resource!r}")
+    rest_api.register(spark)
+    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    fetched = spark.read.format("shop_api").options(**options).option("resource", resource).load()
+    staging = f"{out_root.rstrip('/')}/_staging/{resource}-{uuid.uuid4().hex}"
+    fetched.write.parquet(staging)
+    records = spark.read.parquet(staging)
+    if records.isEmpty():
+        raise IngestError(f"{resource}: the collection returned no records")
+    enforce(missing_required_keys(records.withColumn("run_id", F.lit(None).cast("long"))), "missing_required_keys")
+    enforce(records.groupBy("id").count().filter("count > 1"), "duplicate_record_ids")
+    rows = records.select(
+        "resource",
+        (F.col("skip") + F.col("record_index")).alias("record_pos"),
+        "id",
+        "record",
+        F.lit(started).cast("timestamp").alias("extracted_at"),
+    )
+    return write_raw_snapshots(rows, out_root, started)
+
+
+def extract_all(spark: SparkSession, options: dict, out_root: str) -> list:
+    """Extract carts, users and products in that order; a failure stops the run and
+    leaves the snapshots already written in place."""
+    return [extract_resource(spark, r, options, out_root).collect()[0].asDict() for r in INGEST_ORDER]
