@@ -219,16 +219,17 @@ def order_documents_body(lines: DataFrame) -> DataFrame:
 
 
 def build_enriched_orders(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Nested order documents from one snapshot of each raw table (gates not run)."""
+    """Nested order documents from one snapshot of each raw table (gates not run).
+
+    Customer attributes are joined to the narrow headers first, so the wide
+    per-order bodies (with their product arrays) are shuffled once, by their
+    own aggregation, and joined on the key they are already partitioned by."""
     headers = order_headers(carts)
     body = order_documents_body(priced_lines(carts, products))
-    signups = customer_signup_dates(headers)
-    customers = customer_dimension(users).drop("record_pos")
-    docs = (
-        headers.join(body, ["order_id", "customer_id"])
-        .join(customers, "customer_id", "left")
-        .join(signups.select("customer_id", "signup_date"), "customer_id", "left")
-    )
+    signups = customer_signup_dates(headers).select("customer_id", "signup_date")
+    customers = customer_dimension(users).drop("record_pos").join(signups, "customer_id", "full_outer")
+    described = headers.join(customers, "customer_id", "left")
+    docs = described.join(body, ["order_id", "customer_id"])
     return docs.select(
         "order_sequence",
         "order_id",

@@ -107,9 +107,15 @@ def synthetic_lines(plan: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def build_synthetic_orders(templates: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Exactly ``target_rows`` synthetic order documents."""
-    plan = replica_plan(templates, target_rows)
-    copies = _copies(plan, templates)
+    """Exactly ``target_rows`` synthetic order documents.
+
+    Times and signup dates are derived on the narrow plan rows first; the wide
+    templates (with their product arrays) are joined once, at the end."""
+    plan = replica_plan(templates, target_rows).withColumn(
+        "order_timestamp", order_timestamp(F.col("order_id"), F.col("customer_id"))
+    )
+    signups = customer_signup_dates(plan.select("customer_id", "order_timestamp")).select("customer_id", "signup_date")
+    copies = _copies(plan.join(signups, "customer_id", "left"), templates)
     oid, rep = F.col("order_id"), F.col("replica_index")
 
     def jitter(p: Column) -> Column:
@@ -135,12 +141,9 @@ def build_synthetic_orders(templates: DataFrame, target_rows: int = DEFAULT_TARG
     zero = F.struct(
         F.lit(0).cast("long").alias("items"), F.lit(0).cast("long").alias("gross"), F.lit(0).cast("long").alias("disc")
     )
-    summed = items.withColumn("t", F.aggregate("products", zero, totals)).withColumn(
-        "order_timestamp", order_timestamp(oid, F.col("customer_id"))
-    )
-    signups = customer_signup_dates(summed.select("customer_id", "order_timestamp")).select("customer_id", "signup_date")
+    summed = items.withColumn("t", F.aggregate("products", zero, totals))
     gross = from_cents(F.col("t.gross"))
-    return summed.join(signups, "customer_id", "left").select(
+    return summed.select(
         "synthetic_sequence",
         "replica_index",
         "order_id",
