@@ -1,7 +1,8 @@
 """Applying order datasets from a stream, one complete dataset at a time.
 
-Micro-batches of ``order_docs`` rows are staged under ``batch=<id>`` (a rerun of
-a batch overwrites its own folder, so staging is idempotent). A dataset, the
+Micro-batches of ``order_docs`` rows are staged under ``batch=<id>``, partitioned
+by dataset and generation time (a rerun of a batch overwrites its own folder, so
+staging is idempotent, and applying a dataset reads only that dataset's files). A dataset, the
 rows sharing ``dataset`` and ``generated_at``, is complete once a newer dataset
 has arrived or the stream has been drained; complete datasets are applied in
 ``generated_at`` order. Each application is recorded in an ``applied`` log, so a
@@ -29,15 +30,20 @@ class DatasetApplier:
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.apply = apply
+        self.schema = None
 
-    def _read(self, folder: str) -> DataFrame | None:
+    def _read(self, folder: str, schema=None) -> DataFrame | None:
         path = f"{self.root}/{folder}"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/staged/batch={batch_id}")
+        self.schema = batch.schema
+        batch.write.mode("overwrite").partitionBy("dataset", "generated_at").parquet(
+            f"{self.root}/staged/batch={batch_id}"
+        )
 
     def applied(self) -> set[tuple[str, _dt.datetime]]:
         log = self._read("applied")
@@ -52,7 +58,7 @@ class DatasetApplier:
         ).coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
 
     def apply_ready(self, drained: bool) -> list[tuple[str, str]]:
-        staged = self._read("staged")
+        staged = self._read("staged", self._staged_schema())
         if staged is None:
             return []
         staged = staged.drop("batch")
@@ -80,6 +86,13 @@ class DatasetApplier:
             outcomes.append((pick.dataset, "applied"))
         return outcomes
 
+    def _staged_schema(self):
+        if self.schema is None:
+            return None
+        from pyspark.sql.types import LongType, StructField, StructType
+
+        return StructType(list(self.schema.fields) + [StructField("batch", LongType())])
+
     @staticmethod
     def _violations(docs: DataFrame) -> DataFrame | None:
         gates = analytics_gates(docs)
@@ -90,6 +103,7 @@ class DatasetApplier:
 
     def run(self, docs_stream: DataFrame, checkpoint_path: str, available_now: bool = True) -> None:
         """Run the stream until it is drained (or forever), applying datasets as they complete."""
+        self.schema = docs_stream.schema
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self.stage(batch, batch_id)
