@@ -324,3 +324,103 @@ def write_enriched_dataset(spark: SparkSession, tables_dir: str, interim_root: s
         "generated_at": generated,
         "source_snapshots": ",".join(f"{k}={v}" for k, v in sorted(sources.items())),
     })
+
+
+# The same results stated in SQL over the tables, for checking. H(...) is the
+# first 8 hex digits of md5 of the parts joined by '|', read as an integer.
+def _hash_sql(*parts: str) -> str:
+    return "CAST(('0x' || substr(md5(concat_ws('|', " + ", ".join(parts) + ")), 1, 8)) AS BIGINT)"
+
+
+_LATEST_SQL = """
+carts_latest AS (SELECT * FROM carts WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM carts)),
+products_latest AS (SELECT * FROM products WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM products)),
+users_latest AS (SELECT * FROM users WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM users))"""
+
+PRODUCT_DIMENSION_SQL = "WITH " + _LATEST_SQL + """
+SELECT record_pos, id AS product_id, title, category, price, coalesce("discountPercentage", 0.0) AS discount
+FROM products_latest
+"""
+
+CUSTOMER_DIMENSION_SQL = "WITH " + _LATEST_SQL + r"""
+SELECT record_pos, id AS customer_id,
+       trim(regexp_replace(coalesce("firstName", '') || ' ' || coalesce("lastName", ''),
+                           '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g')) AS name,
+       lower(coalesce(email, '')) AS email,
+       address.city AS city
+FROM users_latest
+"""
+
+ENRICHED_CART_LINES_SQL = "WITH " + _LATEST_SQL + """,
+exploded AS (
+  SELECT id AS order_id, "userId" AS customer_id, record_pos,
+         unnest(generate_series(0, len(products) - 1)) AS idx, unnest(products) AS p
+  FROM carts_latest
+),
+catalogue AS (
+  SELECT id AS product_id, title AS cat_title, category, price AS cat_price,
+         coalesce("discountPercentage", 0.0) AS cat_discount
+  FROM products_latest
+),
+priced AS (
+  SELECT e.order_id, e.customer_id, e.record_pos, e.idx, e.p.id AS product_id,
+         coalesce(e.p.title, c.cat_title) AS title, c.category,
+         round_even(coalesce(e.p.price, c.cat_price) * 100, 0) / 100 AS price, e.p.quantity AS quantity,
+         round_even(coalesce(e.p."discountPercentage", c.cat_discount) * 100, 0) / 100 AS discount,
+         e.p.total AS quoted_total, e.p."discountedTotal" AS quoted_net
+  FROM exploded e LEFT JOIN catalogue c ON e.p.id = c.product_id
+),
+grossed AS (
+  SELECT *, round_even(coalesce(quoted_total, price * quantity) * 100, 0) / 100 AS gross_line_amount FROM priced
+),
+netted AS (
+  SELECT *, round_even(coalesce(quoted_net, round_even(gross_line_amount * (1 - discount / 100) * 100, 0) / 100) * 100, 0)
+            / 100 AS net_line_amount
+  FROM grossed
+)
+SELECT order_id, customer_id,
+       CAST(row_number() OVER (PARTITION BY order_id ORDER BY record_pos, idx) - 1 AS INTEGER) AS line_sequence,
+       product_id, title, category, price, quantity, discount, gross_line_amount, net_line_amount,
+       round_even((gross_line_amount - net_line_amount) * 100, 0) / 100 AS discount_amount
+FROM netted
+"""
+
+CART_ORDER_TOTALS_SQL = "WITH lines AS (" + ENRICHED_CART_LINES_SQL + """),
+t AS (
+  SELECT order_id, customer_id, sum(quantity) AS total_items,
+         coalesce(sum(CAST(round_even(gross_line_amount * 100, 0) AS BIGINT)), 0) AS gc,
+         coalesce(sum(CAST(round_even(discount_amount * 100, 0) AS BIGINT)), 0) AS dc
+  FROM lines GROUP BY order_id, customer_id
+)
+SELECT order_id, customer_id, total_items, CAST(gc AS DOUBLE) / 100 AS gross_amount,
+       CAST(dc AS DOUBLE) / 100 AS total_discount_amount, CAST(gc - dc AS DOUBLE) / 100 AS net_amount,
+       CASE WHEN CAST(gc AS DOUBLE) / 100 >= 300 THEN 0.0
+            ELSE round_even((4.99 + 0.5 * total_items) * 100, 0) / 100 END AS shipping_cost
+FROM t
+"""
+
+ORDER_HEADERS_SQL = "WITH " + _LATEST_SQL + """,
+pairs AS (SELECT id AS order_id, "userId" AS customer_id, min(record_pos) AS first_pos FROM carts_latest GROUP BY 1, 2),
+hashed AS (SELECT *, """ + _hash_sql("'order_ts'", "CAST(order_id AS VARCHAR)", "CAST(customer_id AS VARCHAR)") + """ AS s FROM pairs)
+SELECT order_id, customer_id, row_number() OVER (ORDER BY first_pos) - 1 AS order_sequence,
+       to_timestamp(1735689600 + (s % 365) * 86400 + ((s // 365) % 24) * 3600 + ((s // 1000) % 60) * 60) AS order_timestamp
+FROM hashed
+"""
+
+ORDER_PAYMENTS_SQL = "WITH headers AS (" + ORDER_HEADERS_SQL + """)
+SELECT order_id, customer_id,
+       ['card', 'paypal', 'bank_transfer', 'cash_on_delivery'][
+         (""" + _hash_sql("'payment'", "CAST(order_id AS VARCHAR)", "CAST(customer_id AS VARCHAR)") + """ % 4) + 1
+       ] AS payment_method,
+       'paid' AS payment_status,
+       'TXN-' || lpad(CAST(""" + _hash_sql("'txn'", "CAST(order_id AS VARCHAR)") + """ % 100000000 AS VARCHAR), 8, '0') AS transaction_id
+FROM headers
+"""
+
+CUSTOMER_SIGNUP_DATES_SQL = "WITH headers AS (" + ORDER_HEADERS_SQL + """),
+firsts AS (SELECT customer_id, min(order_timestamp) AS first_order_timestamp FROM headers GROUP BY customer_id),
+gaps AS (SELECT *, CAST(30 + """ + _hash_sql("'signup'", "CAST(customer_id AS VARCHAR)") + """ % 720 AS INTEGER) AS signup_gap_days FROM firsts)
+SELECT customer_id, first_order_timestamp, signup_gap_days,
+       CAST(CAST(first_order_timestamp AS DATE) - signup_gap_days AS DATE) AS signup_date
+FROM gaps
+"""

@@ -213,3 +213,9 @@ def write_synthetic_dataset(spark: SparkSession, tables_dir: str, interim_root:
         "target_record_count": target_rows,
         "generation_strategy": "block replication with jittered quantities and discounts",
     })
+
+
+# Every cart row's place in (snapshot_ts, record_pos) order, stated in SQL for checking.
+DENSE_ORDER_SEQUENCE_SQL = """
+SELECT snapshot_ts, record_pos, id, row_number() OVER (ORDER BY snapshot_ts, record_pos) - 1 AS seq FROM carts
+"""
