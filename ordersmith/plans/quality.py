@@ -249,3 +249,77 @@ def orphan_customers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_products_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = latest_snapshot(read_table(spark, tables_dir, "products"))
     return orphan_products(read_table(spark, tables_dir, "carts"), products)
+
+
+# The gates stated in SQL over the tables, for checking.
+_REASON_SQL = """CASE WHEN products IS NULL THEN 'null' WHEN len(products) = 0 THEN 'empty' ELSE 'null_element' END"""
+_BAD_BASKET_SQL = "products IS NULL OR len(products) = 0 OR len(list_filter(products, lambda x: x IS NULL)) > 0"
+
+EMPTY_BASKETS_SQL = f"""
+SELECT 'carts' AS table_name, '' AS dataset, snapshot_ts, record_pos, id, {_REASON_SQL} AS reason
+FROM carts WHERE {_BAD_BASKET_SQL}
+UNION ALL
+SELECT 'order_docs', dataset, generated_at, record_pos, order_id, {_REASON_SQL}
+FROM order_docs WHERE {_BAD_BASKET_SQL}
+"""
+
+_LINE_NULL_SQL = "coalesce(len(list_filter(products, lambda p: p IS NOT NULL AND p.{f} IS NULL)) > 0, false)"
+_ISO_INSTANT_SQL = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$'"
+_ISO_DATE_SQL = r"'^\d{4}-\d{2}-\d{2}$'"
+
+CAST_VIOLATIONS_SQL = f"""
+WITH c AS (SELECT 'carts' AS table_name, '' AS dataset, snapshot_ts, record_pos, id, "userId", products FROM carts),
+d AS (
+  SELECT 'order_docs' AS table_name, dataset, generated_at AS snapshot_ts, record_pos, order_id AS id,
+         customer.id AS customer_id, products, order_timestamp AS ts, customer.signup_date AS signup
+  FROM order_docs
+)
+SELECT table_name, dataset, snapshot_ts, record_pos, id, 'userId' AS field, CAST(NULL AS VARCHAR) AS value FROM c WHERE "userId" IS NULL
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'products.id', NULL FROM c WHERE {_LINE_NULL_SQL.format(f='id')}
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'products.quantity', NULL FROM c WHERE {_LINE_NULL_SQL.format(f='quantity')}
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'order_id', NULL FROM d WHERE id IS NULL
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'customer.id', NULL FROM d WHERE customer_id IS NULL
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'products.id', NULL FROM d WHERE {_LINE_NULL_SQL.format(f='id')}
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'products.quantity', NULL FROM d WHERE {_LINE_NULL_SQL.format(f='quantity')}
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'order_timestamp', ts FROM d
+  WHERE ts IS NULL OR NOT regexp_full_match(ts, {_ISO_INSTANT_SQL}) OR TRY_CAST(ts AS TIMESTAMPTZ) IS NULL
+UNION ALL SELECT table_name, dataset, snapshot_ts, record_pos, id, 'customer.signup_date', signup FROM d
+  WHERE signup IS NULL OR NOT regexp_full_match(signup, {_ISO_DATE_SQL}) OR TRY_CAST(signup AS DATE) IS NULL
+"""
+
+DUPLICATE_RECORD_IDS_SQL = """
+SELECT 'products' AS table_name, '' AS dataset, snapshot_ts, id, count(*) AS occurrences FROM products GROUP BY snapshot_ts, id HAVING count(*) > 1
+UNION ALL SELECT 'users', '', snapshot_ts, id, count(*) FROM users GROUP BY snapshot_ts, id HAVING count(*) > 1
+UNION ALL SELECT 'carts', '', snapshot_ts, id, count(*) FROM carts GROUP BY snapshot_ts, id HAVING count(*) > 1
+UNION ALL SELECT 'order_docs', dataset, generated_at, order_id, count(*) FROM order_docs
+  GROUP BY dataset, generated_at, order_id HAVING count(*) > 1
+"""
+
+JOIN_KEY_CONFLICTS_SQL = """
+SELECT 'users' AS table_name, snapshot_ts, id, count(*) AS rows, CAST(NULL AS BIGINT) AS owners FROM users
+  GROUP BY snapshot_ts, id HAVING count(*) > 1
+UNION ALL SELECT 'products', snapshot_ts, id, count(*), NULL FROM products GROUP BY snapshot_ts, id HAVING count(*) > 1
+UNION ALL SELECT 'carts', snapshot_ts, id, count(*), count(DISTINCT "userId") FROM carts
+  GROUP BY snapshot_ts, id HAVING count(DISTINCT "userId") > 1
+"""
+
+ORPHAN_CUSTOMERS_SQL = """
+SELECT DISTINCT c.snapshot_ts AS carts_snapshot_ts, c."userId" AS customer_id
+FROM carts c
+WHERE c."userId" IS NOT NULL
+  AND c."userId" NOT IN (SELECT id FROM users WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM users))
+"""
+
+ORPHAN_PRODUCTS_SQL = """
+WITH used AS (
+  SELECT DISTINCT snapshot_ts AS carts_snapshot_ts, p.id AS product_id
+  FROM (SELECT snapshot_ts, unnest(products) AS p FROM carts) WHERE p IS NOT NULL AND p.id IS NOT NULL
+),
+catalogue AS (
+  SELECT id AS product_id, bool_or(category IS NOT NULL) AS has_category FROM products
+  WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM products) GROUP BY id
+)
+SELECT u.carts_snapshot_ts, u.product_id, CASE WHEN c.product_id IS NULL THEN 'missing' ELSE 'null_category' END AS reason
+FROM used u LEFT JOIN catalogue c USING (product_id)
+WHERE c.product_id IS NULL OR NOT c.has_category
+"""
