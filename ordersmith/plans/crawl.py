@@ -288,3 +288,70 @@ def extract_all(spark: SparkSession, options: dict, out_root: str) -> list:
     """Extract carts, users and products in that order; a failure stops the run and
     leaves the snapshots already written in place."""
     return [extract_resource(spark, r, options, out_root).collect()[0].asDict() for r in INGEST_ORDER]
+
+
+# Crawl accounting stated in SQL (DuckDB JSON functions) over the tables, for checking.
+_VALID_PAGES_SQL = """
+u AS (SELECT DISTINCT * FROM api_pages),
+v AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN json_extract(body, '$.' || resource) END AS arr FROM u
+),
+ok AS (SELECT *, coalesce(json_type(arr) = 'ARRAY', false) AS valid FROM v)"""
+
+FETCH_ATTEMPTS_SQL = "WITH " + _VALID_PAGES_SQL + """,
+logged AS (
+  SELECT run_id, resource, count(*) AS rows, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM api_pages GROUP BY run_id, resource
+),
+per AS (
+  SELECT run_id, resource, count(DISTINCT skip) AS pages, count(*) AS attempts,
+         count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed_attempts,
+         coalesce(sum(CASE WHEN (status IS NULL OR status <> 200) AND attempt < 4
+                           THEN CAST(pow(2, attempt - 1) AS BIGINT) END), 0) AS backoff_seconds,
+         count(*) FILTER (WHERE status = 200 AND NOT valid) AS invalid_bodies,
+         coalesce(sum(CASE WHEN valid THEN json_array_length(arr) END), 0) AS records
+  FROM ok GROUP BY run_id, resource
+),
+retried AS (
+  SELECT run_id, resource, count(*) FILTER (WHERE n > 1) AS retried_pages
+  FROM (SELECT run_id, resource, skip, count(*) AS n FROM u GROUP BY 1, 2, 3) GROUP BY 1, 2
+)
+SELECT p.run_id, p.resource, p.pages, p.attempts, p.failed_attempts, r.retried_pages, p.backoff_seconds,
+       p.invalid_bodies, p.records, l.rows - p.attempts AS logged_twice, l.first_fetch, l.last_fetch
+FROM per p JOIN retried r USING (run_id, resource) JOIN logged l USING (run_id, resource)
+"""
+
+_RECORDS_SQL = "WITH " + _VALID_PAGES_SQL + """,
+recs AS (
+  SELECT run_id, resource, skip, unnest(generate_series(0, CAST(json_array_length(arr) AS BIGINT) - 1)) AS record_index,
+         unnest(CAST(arr AS JSON[])) AS record
+  FROM ok WHERE valid
+),
+req AS (
+  SELECT * FROM (VALUES ('carts', ['id', 'userId', 'products']), ('users', ['id', 'firstName', 'lastName', 'email']),
+                        ('products', ['id', 'title', 'category', 'price'])) AS t(resource, keys)
+),
+keyed AS (
+  SELECT r.*, req.keys AS required, json_keys(r.record) AS present_keys,
+         json_extract_string(r.record, '$.id') AS id_text
+  FROM recs r JOIN req USING (resource)
+)"""
+
+MISSING_REQUIRED_KEYS_SQL = _RECORDS_SQL + """
+SELECT run_id, resource, skip, CAST(record_index AS INTEGER) AS record_index,
+       CASE WHEN TRY_CAST(id_text AS DECIMAL(38, 6)) = floor(TRY_CAST(id_text AS DECIMAL(38, 6)))
+            THEN CAST(TRY_CAST(id_text AS DECIMAL(38, 6)) AS BIGINT) END AS id,
+       list_filter(required, lambda k: NOT list_contains(present_keys, k)) AS missing_keys
+FROM keyed
+WHERE len(list_filter(required, lambda k: NOT list_contains(present_keys, k))) > 0
+"""
+
+REQUIRED_KEY_COVERAGE_SQL = _RECORDS_SQL + """,
+fields AS (SELECT run_id, resource, record, present_keys, unnest(required) AS field FROM keyed)
+SELECT run_id, resource, field,
+       count(*) FILTER (WHERE list_contains(present_keys, field)) AS present,
+       count(*) FILTER (WHERE list_contains(present_keys, field)
+                        AND json_type(json_extract(record, '$.' || field)) = 'NULL') AS null_valued,
+       count(*) FILTER (WHERE NOT list_contains(present_keys, field)) AS missing
+FROM fields GROUP BY run_id, resource, field
+"""

@@ -219,3 +219,35 @@ def write_synthetic_dataset(spark: SparkSession, tables_dir: str, interim_root:
 DENSE_ORDER_SEQUENCE_SQL = """
 SELECT snapshot_ts, record_pos, id, row_number() OVER (ORDER BY snapshot_ts, record_pos) - 1 AS seq FROM carts
 """
+
+
+def _scaleout_sql() -> tuple[str, str]:
+    from ordersmith.plans.enrichment import ENRICHED_CART_LINES_SQL, ORDER_HEADERS_SQL, _hash_sql
+
+    plan = "WITH headers AS (" + ORDER_HEADERS_SQL + """),
+r AS (SELECT CAST(ceil(10000.0 / count(*)) AS BIGINT) AS rr FROM headers),
+gen AS (SELECT range AS i FROM range(10000))
+SELECT g.i AS synthetic_sequence, h.order_id AS template_order_id, g.i % r.rr AS replica_index,
+       1000001 + g.i AS order_id, h.customer_id
+FROM gen g CROSS JOIN r JOIN headers h ON h.order_sequence = g.i // r.rr
+"""
+    args = "CAST(p.order_id AS VARCHAR), CAST(l.product_id AS VARCHAR), CAST(p.replica_index AS VARCHAR)"
+    lines = "WITH plan AS (" + plan + "), lines AS (" + ENRICHED_CART_LINES_SQL + """),
+jittered AS (
+  SELECT p.order_id, l.line_sequence, l.product_id, l.price,
+         greatest(1, l.quantity + """ + _hash_sql("'synthetic_qty'", args) + """ % 3 - 1) AS quantity,
+         round_even(least(35.0, greatest(0.0, l.discount + (""" + _hash_sql("'synthetic_discount'", args) + """ % 5 - 2) * 0.25)) * 100, 0) / 100
+           AS discount
+  FROM plan p JOIN lines l ON l.order_id = p.template_order_id
+),
+grossed AS (SELECT *, round_even(price * quantity * 100, 0) / 100 AS gross_line_amount FROM jittered),
+discounted AS (SELECT *, round_even(gross_line_amount * (discount / 100) * 100, 0) / 100 AS discount_amount FROM grossed)
+SELECT order_id, line_sequence, product_id, price, quantity, discount, gross_line_amount, discount_amount,
+       round_even((gross_line_amount - discount_amount) * 100, 0) / 100 AS net_line_amount
+FROM discounted
+"""
+    return plan, lines
+
+
+# The default (N = 10,000) replica plan and synthetic lines, stated in SQL for checking.
+REPLICA_PLAN_SQL, SYNTHETIC_LINES_SQL = _scaleout_sql()

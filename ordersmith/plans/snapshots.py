@@ -178,3 +178,29 @@ def user_snapshot_changes_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def catalog_price_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_price_changes(read_table(spark, tables_dir, "products"))
+
+USER_SNAPSHOT_CHANGES_SQL = """
+WITH t AS (SELECT DISTINCT snapshot_ts FROM users ORDER BY 1 DESC LIMIT 2),
+n AS (SELECT id, count(*) AS c, arg_min(("firstName", "lastName", email, username, address), record_pos) AS v FROM users
+      WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM t) GROUP BY id),
+o AS (SELECT id, count(*) AS c, arg_min(("firstName", "lastName", email, username, address), record_pos) AS v FROM users
+      WHERE snapshot_ts = (SELECT min(snapshot_ts) FROM t) GROUP BY id),
+j AS (
+  SELECT coalesce(n.id, o.id) AS id, n.c AS nc, o.c AS oc,
+         list_filter([
+           CASE WHEN n.v[1] IS DISTINCT FROM o.v[1] THEN 'firstName' END,
+           CASE WHEN n.v[2] IS DISTINCT FROM o.v[2] THEN 'lastName' END,
+           CASE WHEN n.v[3] IS DISTINCT FROM o.v[3] THEN 'email' END,
+           CASE WHEN n.v[4] IS DISTINCT FROM o.v[4] THEN 'username' END,
+           CASE WHEN n.v[5] IS DISTINCT FROM o.v[5] THEN 'address' END
+         ], lambda x: x IS NOT NULL) AS d
+  FROM n FULL OUTER JOIN o ON n.id = o.id
+),
+c AS (
+  SELECT id, d, CASE WHEN oc IS NULL THEN 'added' WHEN nc IS NULL THEN 'removed'
+                     WHEN nc > 1 OR oc > 1 THEN 'ambiguous' WHEN len(d) > 0 THEN 'changed' END AS change
+  FROM j
+)
+SELECT id, change, CASE WHEN change = 'changed' THEN d ELSE CAST([] AS VARCHAR[]) END AS changed_fields
+FROM c WHERE change IS NOT NULL
+"""
