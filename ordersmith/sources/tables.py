@@ -91,18 +91,26 @@ def preferred_datasets(order_docs: DataFrame) -> DataFrame:
 
 
 def pick_dataset(order_docs: DataFrame, source: str = "auto") -> DatasetPick:
-    """Resolve a source setting to one dataset; unknown settings and empty picks fail."""
+    """Resolve a source setting to one dataset; unknown settings and empty picks fail.
+
+    Only the ``dataset`` and ``generated_at`` columns are read, and reduced to the
+    newest time per dataset kind, so the choice costs one small aggregate; no
+    per-dataset counts are computed."""
     if source not in ORDER_SOURCES:
         raise ValueError(f"source must be one of {', '.join(ORDER_SOURCES)}, not {source!r}")
-    row = (
-        preferred_datasets(order_docs.select("dataset", "generated_at", "order_id"))
-        .filter(F.col("source") == source)
-        .select("dataset", "generated_at")
-        .first()
+    kinds = ("synthetic",) if source == "synthetic" else ("enriched",) if source == "enriched" else ("synthetic", "enriched")
+    found = (
+        order_docs.select("dataset", "generated_at")
+        .filter(F.col("dataset").isin(*kinds))
+        .groupBy("dataset")
+        .agg(F.max("generated_at").alias("generated_at"))
+        .collect()
     )
-    if row is None:
-        raise NoDataError(f"no order dataset matches source {source!r}")
-    return DatasetPick(source, row["dataset"], row["generated_at"])
+    newest = {r["dataset"]: r["generated_at"] for r in found if r["generated_at"] is not None}
+    for kind in kinds:
+        if kind in newest:
+            return DatasetPick(source, kind, newest[kind])
+    raise NoDataError(f"no order dataset matches source {source!r}")
 
 
 def dataset_rows(order_docs: DataFrame, pick: DatasetPick) -> DataFrame:
