@@ -6,7 +6,6 @@ from ordersmith.functions.derive import (
     PAYMENT_METHODS,
     collapse_whitespace,
     email_domain,
-    free_shipping_threshold,
     iso_date,
     iso_instant,
     lower_email,
@@ -22,7 +21,6 @@ __all__ = [
     "cents",
     "collapse_whitespace",
     "email_domain",
-    "free_shipping_threshold",
     "from_cents",
     "iso_date",
     "iso_instant",

@@ -73,10 +73,6 @@ def payment_details(order_id: Column, customer_id: Column) -> Column:
     )
 
 
-def free_shipping_threshold() -> float:
-    return FREE_SHIPPING_GROSS
-
-
 def shipping_cost(total_items: Column, gross_amount: Column) -> Column:
     """Free from a gross of 300, else a base fee plus 0.50 per item."""
     fee = r2(F.lit(SHIPPING_BASE_FEE) + F.lit(SHIPPING_PER_ITEM) * total_items.cast("double"))

@@ -30,9 +30,6 @@ from ordersmith.operators.sequence import dense_sequence, sequence_within_groups
 from ordersmith.plans.quality import enrichment_gates
 from ordersmith.sources.tables import read_latest
 
-LINE_ITEM_FIELDS = ("id", "title", "category", "price", "quantity", "discount")
-
-
 def order_headers(carts: DataFrame) -> DataFrame:
     """One header per distinct (cart id, owner) with a dense input-order sequence
     (by the pair's first record_pos) and a deterministic order time."""

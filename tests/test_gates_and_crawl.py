@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordersmith.operators.checks import GateError, enforce, enforce_all
 from ordersmith.plans import quality as Q
