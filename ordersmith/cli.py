@@ -1,6 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m ordersmith``.
 
     python -m ordersmith extract    --out ROOT --base-url URL [--page-size 100]
+    python -m ordersmith ingest     --tables DIR --out ROOT [--run-id N]
     python -m ordersmith enrich     --tables DIR --interim ROOT
     python -m ordersmith synthesize --tables DIR --interim ROOT [--target-rows 10000]
     python -m ordersmith publish    --tables DIR --processed ROOT [--source auto] [--as-of 2026-04-03]
@@ -31,6 +32,11 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--transport", default="http")
     e.add_argument("--page-size", default="100")
 
+    ing = sub.add_parser("ingest", help="rebuild a recorded crawl run as raw snapshots")
+    ing.add_argument("--tables", required=True)
+    ing.add_argument("--out", required=True)
+    ing.add_argument("--run-id", type=int)
+
     for name, help_text in (("enrich", "write a new enriched order dataset"), ("synthesize", "write a new synthetic dataset")):
         s = sub.add_parser(name, help=help_text)
         s.add_argument("--tables", required=True)
@@ -68,6 +74,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         if args.base_url:
             options["base_url"] = args.base_url
         result = {"snapshots": extract_all(spark, options, args.out)}
+    elif args.command == "ingest":
+        from ordersmith.plans.crawl import run_ingest
+
+        result = {"snapshots": [r.asDict() for r in run_ingest(spark, args.tables, args.out, args.run_id).collect()]}
     elif args.command == "enrich":
         from ordersmith.plans.enrichment import write_enriched_dataset
 

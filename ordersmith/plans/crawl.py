@@ -217,6 +217,24 @@ def write_raw_snapshots(records: DataFrame, out_root: str, extracted_at: _dt.dat
     return manifest
 
 
+def run_ingest(spark: SparkSession, tables_dir: str, out_root: str, run_id: int | None = None) -> DataFrame:
+    """Rebuild one crawl run's resources from the response log and write every
+    resource before the first failing one as a new raw snapshot with manifest
+    rows; then raise if a resource failed. Returns the manifest rows."""
+    pages = read_table(spark, tables_dir, "api_pages")
+    run = latest_run(pages) if run_id is None else run_id
+    records, failures = ingest_raw(pages, run)
+    manifest = None
+    if passing_resources(failures):
+        started = records.select(F.max("extracted_at")).first()[0]
+        manifest = write_raw_snapshots(records, out_root, started)
+    failed = [(r, why) for r, why in failures.items() if why is not None]
+    if failed:
+        resource, why = next((r, failures[r]) for r in INGEST_ORDER if failures[r] is not None)
+        raise IngestError(f"run {run}: {resource} failed: {why}")
+    return manifest
+
+
 # Entry points over a folder of tables.
 
 

@@ -84,13 +84,15 @@ def as_order_documents(docs: DataFrame, dataset: str, generated_at, position: st
 
 
 def append_order_dataset(docs: DataFrame, interim_root: str, manifest: dict) -> dict:
-    """Append one dataset to ``<interim_root>/order_docs.parquet`` (earlier datasets
-    stay), then a manifest row describing it; returns the manifest row."""
+    """Append one dataset to ``<interim_root>/order_docs.parquet`` in ``record_pos``
+    order (earlier datasets stay), then a manifest row describing it; returns the
+    manifest row."""
     from pyspark.sql import Observation
 
     root = interim_root.rstrip("/")
     obs = Observation("documents")
-    docs.observe(obs, F.count(F.lit(1)).alias("documents")).write.mode("append").parquet(f"{root}/order_docs.parquet")
+    ordered = docs.orderBy("record_pos")
+    ordered.observe(obs, F.count(F.lit(1)).alias("documents")).write.mode("append").parquet(f"{root}/order_docs.parquet")
     row = {**manifest, "documents": obs.get["documents"]}
     spark = docs.sparkSession
     spark.createDataFrame([row]).coalesce(1).write.mode("append").parquet(f"{root}/_manifest/{manifest['dataset']}")
