@@ -90,7 +90,7 @@ def flight(chances: list[float], sizes: list[int], land: bool, seed: int) -> lis
 
 def _fly(land: bool):
     def group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["mark", "doc_id", "size"], kind="stable")
+        rows = rows.sort_values(["size", "mark"], kind="stable")  # large documents land together
         rows["chance"] = flight(rows["chance"].tolist(), rows["size"].tolist(), land, int(rows["mark"].iloc[0]))
         return rows
 

@@ -68,8 +68,8 @@ def plain(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
 def word_hashes(texts: pa.Array, breaks: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Hashes of all words in order and, for text i, its words' range [first[i], first[i+1]).
 
-    With ``breaks``, a byte that separates lines, the third value is the number
-    of such bytes that precede each word in this slice.
+    With ``breaks``, a byte that separates lines, the third value is the line of
+    each word in its text, from 0.
     """
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     low, high = int(ends[0]), int(ends[-1])
@@ -94,8 +94,10 @@ def word_hashes(texts: pa.Array, breaks: int | None = None) -> tuple[np.ndarray,
     np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * _power(_UNBASE, len(data))[starts])
     first = np.searchsorted(starts, ends)
-    line = None if breaks is None else np.searchsorted(np.flatnonzero(data == breaks), starts)
-    return hashes, first, line
+    if breaks is None:
+        return hashes, first, None
+    at = np.flatnonzero(data == breaks)
+    return hashes, first, np.searchsorted(at, starts) - np.repeat(np.searchsorted(at, ends[:-1]), np.diff(first))
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
