@@ -23,6 +23,7 @@ from ordersmith.llm.components import connected_components
 from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 
+CENTRES = 16  # sets of a list that are paired with all others at once
 SCAN_COST = 4  # scanning a list's entry and checking its pairs, in units of writing one entry
 
 
@@ -74,12 +75,12 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     units, rarity = profile(docs, document_shingles)
     lists = sorted_lists(postings(docs, document_shingles, heavy_light_keys(rarity, percent), 4))
-    found = candidates(lists, percent).checkpoint()
+    found = candidates(lists, percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
     links = verify(docs, document_shingles, pairs, percent).checkpoint()
     groups = connected_components(links)
 
-    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos")
+    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity")
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")

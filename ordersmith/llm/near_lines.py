@@ -19,6 +19,9 @@ from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix,
 from ordersmith.llm.words import distinct, word_hashes
 
 
+CENTRES = 1024  # lines of a list that are paired with all others at once
+
+
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of each line that has any, with the text's row and the line's place in it."""
     words, first, line = word_hashes(texts, breaks=10)
@@ -49,13 +52,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return prefix(tokens, first, rarity, percent)
 
     # Sets of up to three words can only match equal ones, which are one node already.
-    found = candidates(sorted_lists(postings(docs, line_words, keys, 4)), percent).checkpoint()
+    found = candidates(sorted_lists(postings(docs, line_words, keys, 4)), percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
     later = _later(verify(docs, line_words, pairs, percent), firsts).checkpoint()
 
     # In long lists, the lines still without an earlier match are paired with all others.
-    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos")
-    entries = entries.withColumn("group", F.col("node")).checkpoint()
+    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity")
+    entries = entries.withColumn("group", F.col("node"))
     more = further_pairs(entries.join(later, "node", "left_anti"), entries, percent)
     more = more.join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():

@@ -13,6 +13,7 @@ chance collisions there only change the order, never the result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.words import plain, set_keys, slices
 
-COUNT_BITS = 18  # size of the table of token counts
+COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
 FILTER_BITS = 21  # size of the filter for nodes that take part in a candidate pair
-CENTRES = 16  # sets of a list that are paired with all others at once
+SKETCHED = 128  # largest set whose parities are sent
+SCANNED_ROWS = 100_000  # entries scanned at once
 REMEMBERED = 200_000  # nodes of which a task remembers that it has sent them
 
 #: tokens of all units in a slice of texts -> tokens, their ranges, row of each unit, its place in the text
@@ -65,15 +67,14 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
             "node": pa.nulls(PARTS, pa.int64()),
             "size": pa.nulls(PARTS, pa.int32()),
             "part": pa.array(range(PARTS), pa.int32()),
-            "counts": pa.array([p.tobytes() if p.any() else b"" for p in parts], pa.binary()),
+            "counts": pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary()),
         })
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if counts.as_py():
-                    sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_pydict({
             "part": pa.array(list(sums), pa.int32()),
             "counts": pa.array([np.minimum(s, 2**32 - 1).astype(np.uint32).tobytes() for s in sums.values()], pa.binary()),
@@ -100,10 +101,12 @@ def by_rarity(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray) -> np.n
 
 
 def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataFrame:
-    """(token, node, size, pos) for what ``keys(tokens, first)`` selects of sets with ``least`` tokens or more.
+    """(token, node, size, pos, parity) for what ``keys(tokens, first)`` selects of sets with ``least`` tokens or more.
 
     ``keys`` returns the tokens, the index of the unit that each belongs to and
-    its position there. Each task sends a node once.
+    its position there. Each task sends a node once. The parity has a bit for
+    each of 64 classes of tokens, set if the set has an odd number of them; two
+    sets differ in as many tokens as their parities differ in bits, at least.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +120,13 @@ def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataF
             if len(sent) > REMEMBERED:
                 sent.clear()
             sent.update(nodes[new].tolist())
-            kept = np.repeat(new, sizes)
+            tokens = tokens[np.repeat(new, sizes)]
             nodes, sizes = nodes[new], sizes[new]
-            token, unit, pos = keys(tokens[kept], np.concatenate([[0], np.cumsum(sizes)]))
+            first = np.concatenate([[0], np.cumsum(sizes)])
+            bits = np.uint64(1) << (tokens & np.uint64(63))
+            parity = np.bitwise_xor.reduceat(bits, first[:-1]) if len(sizes) else bits
+            parity[sizes > SKETCHED] = 0
+            token, unit, pos = keys(tokens, first)
             for a in range(0, len(token), 100_000):
                 b = a + 100_000
                 yield pa.RecordBatch.from_arrays(
@@ -128,11 +135,12 @@ def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataF
                         pa.array(nodes[unit[a:b]]),
                         pa.array(sizes[unit[a:b]], pa.int32()),
                         pa.array(pos[a:b], pa.int32()),
+                        pa.array(parity[unit[a:b]].view(np.int64)),
                     ],
-                    ["token", "node", "size", "pos"],
+                    ["token", "node", "size", "pos", "parity"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(read, "token long, node long, size int, pos int")
+    return docs.select("doc_id", "text").mapInArrow(read, "token long, node long, size int, pos int, parity long")
 
 
 def prefix(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent: int, more: int = 0):
@@ -145,64 +153,82 @@ def prefix(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent: i
     return keys[first[:-1][unit] + pos], unit, pos
 
 
-def candidates(lists: DataFrame, percent: int) -> DataFrame:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of several batches at a time."""
+    rows, held = 0, []
+    for batch in batches:
+        held.append([np.asarray(c).astype(np.int64) for c in batch.columns])
+        rows += batch.num_rows
+        if rows >= SCANNED_ROWS:
+            yield [np.concatenate(c) for c in zip(*held)]
+            rows, held = 0, []
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
     """Scan the lists of sets that share a token for pairs that can be similar.
 
-    The first ``CENTRES`` sets of a list, those with the token nearest to the
+    The first ``centres`` sets of a list, those with the token nearest to the
     front, are paired with all others. Returns the pairs as (a, b), and the
-    entries of lists that have further pairs as (token, a, size, pos).
-    Positions and sizes bound what a pair can share and rule out most.
+    entries of lists that have further pairs as (token, a, size, pos, parity).
+    Positions, sizes and parities bound what a pair can share and rule out most.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.int64)] * 4
+        kept = [np.zeros(0, np.int64)] * 5
         long_run = False
-        for batch in batches:
+        for columns in _gathered(batches):
             old = len(kept[0])
-            token, node, size, pos = (np.concatenate([k, np.asarray(c).astype(np.int64)]) for k, c in zip(kept, batch.columns))
+            columns = [np.concatenate(c) for c in zip(kept, columns)]
+            token, node, _, pos, _ = columns
             new = np.ones(len(token), bool)
             new[1:] = (token[1:] != token[:-1]) | (node[1:] != node[:-1]) | (pos[1:] != pos[:-1])
             old = int(new[:old].sum())
-            token, node, size, pos = token[new], node[new], size[new], pos[new]
+            columns = token, node, size, pos, parity = [c[new] for c in columns]
+            index = np.arange(len(token))
             start = np.ones(len(token), bool)
             start[1:] = token[1:] != token[:-1]
-            begin = np.maximum.accumulate(np.where(start, np.arange(len(token)), 0))
-            rank = np.arange(len(token)) - begin
-            later = np.flatnonzero((rank > 0) & (np.arange(len(token)) >= old))
+            begin = np.maximum.accumulate(np.where(start, index, 0))
+            rank = index - begin
+            later = index[(rank > 0) & (index >= old)]
             found = []
-            for c in range(CENTRES):
+            for c in range(centres):
                 later = later[rank[later] > c]
                 if not len(later):
                     break
                 i, j = begin[later] + c, later
                 most = np.minimum(size[i] - pos[i], size[j] - pos[j])
+                differ = np.where(np.maximum(size[i], size[j]) > SKETCHED, 0, np.bitwise_count((parity[i] ^ parity[j]).view(np.uint64)))
+                most = np.minimum(most, (size[i] + size[j] - differ) // 2)
                 ok = (100 * most >= percent * (size[i] + size[j] - most)) & (node[i] != node[j])
                 found.append(np.stack([np.minimum(node[i], node[j])[ok], np.maximum(node[i], node[j])[ok]]))
             pairs = np.unique(np.hstack(found), axis=1) if found else np.zeros((2, 0), np.int64)
             # Entries of lists with more sets than centres; the centres follow when a list turns out to be long.
             lengthy = np.zeros(len(token), bool)
-            lengthy[begin[rank > CENTRES]] = True
-            entry = lengthy[begin] & ((np.arange(len(token)) >= old) | ((begin == 0) & (not long_run)))
-            yield _found(pairs, token[entry], node[entry], size[entry], pos[entry])
-            last = begin[-1] if len(begin) else 0
-            long_run = bool(len(begin)) and bool(lengthy[last] or (long_run and last == 0))
-            keep = slice(last, last + CENTRES + 1)
-            kept = [token[keep], node[keep], size[keep], pos[keep]]
+            lengthy[begin[rank > centres]] = True
+            entry = lengthy[begin] & ((index >= old) | ((begin == 0) & (not long_run)))
+            yield _found(pairs, [c[entry] for c in columns])
+            last = int(begin[-1])
+            long_run = bool(lengthy[last] or (long_run and last == 0))
+            kept = [c[last : last + centres + 1] for c in columns]
 
-    return lists.select("token", "node", "size", "pos").mapInArrow(scan, "token long, a long, b long, size int, pos int")
+    columns = ("token", "node", "size", "pos", "parity")
+    return lists.select(*columns).mapInArrow(scan, "token long, a long, b long, size int, pos int, parity long")
 
 
-def _found(pairs: np.ndarray, token: np.ndarray, node: np.ndarray, size: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
+def _found(pairs: np.ndarray, entries: list[np.ndarray]) -> pa.RecordBatch:
+    token, node, size, pos, parity = entries
     n, m = pairs.shape[1], len(token)
+    after = [pa.concat_arrays([pa.nulls(n, t), pa.array(c, t)]) for c, t in ((size, pa.int32()), (pos, pa.int32()), (parity, pa.int64()))]
     return pa.RecordBatch.from_arrays(
         [
             pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(token)]),
             pa.array(np.concatenate([pairs[0], node])),
             pa.concat_arrays([pa.array(pairs[1]), pa.nulls(m, pa.int64())]),
-            pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(size, pa.int32())]),
-            pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(pos, pa.int32())]),
+            *after,
         ],
-        ["token", "a", "b", "size", "pos"],
+        ["token", "a", "b", "size", "pos", "parity"],
     )
 
 
@@ -251,10 +277,11 @@ def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> Dat
 def further_pairs(some: DataFrame, every: DataFrame, percent: int) -> DataFrame:
     """Pairs between entries of ``some`` and of ``every`` in the same list that positions and sizes allow.
 
-    Both have (token, node, size, pos) and a column ``group``; pairs of one group are left out.
+    Both have (token, node, size, pos, parity) and a column ``group``; pairs of one group are left out.
     """
-    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "pos", "group")]) for t, s in ((some, "x"), (every, "y")))
-    most = F.least(F.expr("size_x - pos_x"), F.expr("size_y - pos_y"))
+    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "pos", "parity", "group")]) for t, s in ((some, "x"), (every, "y")))
+    differ = F.expr(f"if(greatest(size_x, size_y) > {SKETCHED}, 0, bit_count(parity_x ^ parity_y))")
+    most = F.least(F.expr("size_x - pos_x"), F.expr("size_y - pos_y"), F.floor((F.expr("size_x + size_y") - differ) / 2))
     near = (F.col("group_x") != F.col("group_y")) & (most * 100 >= (F.expr("size_x + size_y") - most) * percent)
     joined = x.join(y, (x["token"] == y["token"]) & near)
     return joined.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
