@@ -80,7 +80,7 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = verify(docs, document_shingles, pairs, percent).checkpoint()
     groups = connected_components(links)
 
-    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity")
+    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")

@@ -31,11 +31,25 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return tokens, ranges, row[start], line[start].astype(np.int32)
 
 
-def _later(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The node of each matching pair whose first line stands later."""
-    x, y = (firsts.select(F.col("node").alias(c), F.col("first").alias(f"first_{c}")) for c in ("a", "b"))
+def _ordered(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of nodes (a, b) as (a, b, later, first): the one whose first line stands later, and the other's first line."""
+    x, y = (classes.select(F.col("node").alias(c), F.col("first").alias(f"first_{c}")) for c in ("a", "b"))
     both = pairs.join(x, "a").join(y, "b")
-    return both.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct()
+    return both.select("a", "b", F.when(F.expr("first_a > first_b"), F.col("a")).otherwise(F.col("b")).alias("later"), F.least("first_a", "first_b").alias("first"))
+
+
+def _matched(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The later nodes of ordered pairs that hold.
+
+    One earlier match is enough, so each node is first compared with its
+    earliest candidate, and with all others only if that one fails.
+    """
+    tried = pairs.groupBy("later").agg(F.min_by(F.struct("a", "b"), "first").alias("pair")).select("later", "pair.*")
+    found = verify(docs, line_words, tried, percent).select("later").checkpoint()
+    rest = pairs.join(found, "later", "left_anti").join(tried, ["a", "b"], "left_anti").checkpoint()
+    if rest.isEmpty():
+        return found
+    return found.union(verify(docs, line_words, rest, percent).select("later").distinct()).checkpoint()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -46,26 +60,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines; rows without an id stand before all others.
     """
     units, rarity = profile(docs, line_words)
-    firsts = units.groupBy("node").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    classes = units.groupBy("node").agg(F.min(F.struct("doc_id", "place")).alias("first")).checkpoint()
 
     def keys(tokens: np.ndarray, first: np.ndarray):
         return prefix(tokens, first, rarity, percent)
 
     # Sets of up to three words can only match equal ones, which are one node already.
     found = candidates(sorted_lists(postings(docs, line_words, keys, 4)), percent, CENTRES).checkpoint()
-    pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
-    later = _later(verify(docs, line_words, pairs, percent), firsts).checkpoint()
+    pairs = found.where("token is null").select("a", "b").distinct()
+    ordered = _ordered(pairs, classes).checkpoint()
+    later = _matched(docs, ordered, percent)
 
     # In long lists, the lines still without an earlier match are paired with all others.
-    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity")
-    entries = entries.withColumn("group", F.col("node"))
-    more = further_pairs(entries.join(later, "node", "left_anti"), entries, percent)
-    more = more.join(pairs, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        later = later.union(_later(verify(docs, line_words, more, percent), firsts)).distinct()
-
-    marked = firsts.join(later.withColumn("later", F.lit(True)), "node", "left")
-    again = F.coalesce("later", F.lit(False)) | (F.struct("doc_id", "place") > F.col("first"))
+    entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
+    if not entries.isEmpty():
+        entries = entries.withColumn("group", F.col("node"))
+        more = further_pairs(entries.join(later, F.col("node") == F.col("later"), "left_anti"), entries, percent)
+        more = _ordered(more.join(ordered, ["a", "b"], "left_anti"), classes).checkpoint()
+        later = later.union(_matched(docs, more, percent)).distinct()
+
+    marked = classes.join(later, F.col("node") == F.col("later"), "left")
+    again = F.col("later").isNotNull() | (F.struct("doc_id", "place") > F.col("first"))
     return units.join(marked, "node").select("doc_id", "place", again.alias("repeated"))
 
 

@@ -26,7 +26,7 @@ from ordersmith.llm.words import plain, set_keys, slices
 COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
 FILTER_BITS = 21  # size of the filter for nodes that take part in a candidate pair
-SKETCHED = 128  # largest set whose parities are sent
+ONE_WORD, SKETCHED = 64, 256  # largest sets whose parities are sent as one and as two words
 SCANNED_ROWS = 100_000  # entries scanned at once
 REMEMBERED = 200_000  # nodes of which a task remembers that it has sent them
 
@@ -101,12 +101,13 @@ def by_rarity(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray) -> np.n
 
 
 def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataFrame:
-    """(token, node, size, pos, parity) for what ``keys(tokens, first)`` selects of sets with ``least`` tokens or more.
+    """(token, node, size, pos, parity, more) for what ``keys(tokens, first)`` selects of sets with ``least`` tokens or more.
 
     ``keys`` returns the tokens, the index of the unit that each belongs to and
-    its position there. Each task sends a node once. The parity has a bit for
-    each of 64 classes of tokens, set if the set has an odd number of them; two
-    sets differ in as many tokens as their parities differ in bits, at least.
+    its position there. Each task sends a node once. ``parity`` has a bit for
+    each of 64 classes of tokens, set if the set has an odd number of them, and
+    ``more``, for larger sets, 64 bits for other classes. Two sets differ in at
+    least as many tokens as such bits.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +124,16 @@ def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataF
             tokens = tokens[np.repeat(new, sizes)]
             nodes, sizes = nodes[new], sizes[new]
             first = np.concatenate([[0], np.cumsum(sizes)])
+            # Of 128 classes, the first word has 0-63 and the second 64-127; small sets fold both into one.
+            wide = np.repeat(sizes > ONE_WORD, sizes)
             bits = np.uint64(1) << (tokens & np.uint64(63))
-            parity = np.bitwise_xor.reduceat(bits, first[:-1]) if len(sizes) else bits
+            second = wide & (tokens & np.uint64(64) > 0)
+            parity, more = (
+                np.bitwise_xor.reduceat(np.where(part, bits, np.uint64(0)), first[:-1]) if len(sizes) else bits
+                for part in (~second, second)
+            )
             parity[sizes > SKETCHED] = 0
+            more[sizes > SKETCHED] = 0
             token, unit, pos = keys(tokens, first)
             for a in range(0, len(token), 100_000):
                 b = a + 100_000
@@ -136,11 +144,12 @@ def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataF
                         pa.array(sizes[unit[a:b]], pa.int32()),
                         pa.array(pos[a:b], pa.int32()),
                         pa.array(parity[unit[a:b]].view(np.int64)),
+                        pa.array(more[unit[a:b]].view(np.int64)),
                     ],
-                    ["token", "node", "size", "pos", "parity"],
+                    ["token", "node", "size", "pos", "parity", "more"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(read, "token long, node long, size int, pos int, parity long")
+    return docs.select("doc_id", "text").mapInArrow(read, "token long, node long, size int, pos int, parity long, more long")
 
 
 def prefix(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent: int, more: int = 0):
@@ -171,21 +180,21 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
 
     The first ``centres`` sets of a list, those with the token nearest to the
     front, are paired with all others. Returns the pairs as (a, b), and the
-    entries of lists that have further pairs as (token, a, size, pos, parity).
+    entries of lists that have further pairs as (token, a, size, pos, parity, more).
     Positions, sizes and parities bound what a pair can share and rule out most.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.int64)] * 5
+        kept = [np.zeros(0, np.int64)] * 6
         long_run = False
         for columns in _gathered(batches):
             old = len(kept[0])
             columns = [np.concatenate(c) for c in zip(kept, columns)]
-            token, node, _, pos, _ = columns
+            token, node, _, pos, _, _ = columns
             new = np.ones(len(token), bool)
             new[1:] = (token[1:] != token[:-1]) | (node[1:] != node[:-1]) | (pos[1:] != pos[:-1])
             old = int(new[:old].sum())
-            columns = token, node, size, pos, parity = [c[new] for c in columns]
+            columns = token, node, size, pos, parity, more = [c[new] for c in columns]
             index = np.arange(len(token))
             start = np.ones(len(token), bool)
             start[1:] = token[1:] != token[:-1]
@@ -199,8 +208,7 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
                     break
                 i, j = begin[later] + c, later
                 most = np.minimum(size[i] - pos[i], size[j] - pos[j])
-                differ = np.where(np.maximum(size[i], size[j]) > SKETCHED, 0, np.bitwise_count((parity[i] ^ parity[j]).view(np.uint64)))
-                most = np.minimum(most, (size[i] + size[j] - differ) // 2)
+                most = np.minimum(most, (size[i] + size[j] - _differing(size, parity, more, i, j)) // 2)
                 ok = (100 * most >= percent * (size[i] + size[j] - most)) & (node[i] != node[j])
                 found.append(np.stack([np.minimum(node[i], node[j])[ok], np.maximum(node[i], node[j])[ok]]))
             pairs = np.unique(np.hstack(found), axis=1) if found else np.zeros((2, 0), np.int64)
@@ -213,14 +221,24 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
             long_run = bool(lengthy[last] or (long_run and last == 0))
             kept = [c[last : last + centres + 1] for c in columns]
 
-    columns = ("token", "node", "size", "pos", "parity")
-    return lists.select(*columns).mapInArrow(scan, "token long, a long, b long, size int, pos int, parity long")
+    columns = ("token", "node", "size", "pos", "parity", "more")
+    return lists.select(*columns).mapInArrow(scan, "token long, a long, b long, size int, pos int, parity long, more long")
+
+
+def _differing(size, parity, more, i, j) -> np.ndarray:
+    """In how many tokens the sets i and j differ at least; 0 if one is too large to tell."""
+    one, two = ((p[i] ^ p[j]).view(np.uint64) for p in (parity, more))
+    folded = (size[i] > ONE_WORD) != (size[j] > ONE_WORD)  # fold the wider set's words, too
+    other = np.where(size[i] > ONE_WORD, more[i], more[j]).view(np.uint64)
+    bits = np.where(folded, np.bitwise_count(one ^ other), np.bitwise_count(one) + np.bitwise_count(two))
+    return np.where(np.maximum(size[i], size[j]) > SKETCHED, 0, bits).astype(np.int64)
 
 
 def _found(pairs: np.ndarray, entries: list[np.ndarray]) -> pa.RecordBatch:
-    token, node, size, pos, parity = entries
+    token, node, size, pos, parity, more = entries
     n, m = pairs.shape[1], len(token)
-    after = [pa.concat_arrays([pa.nulls(n, t), pa.array(c, t)]) for c, t in ((size, pa.int32()), (pos, pa.int32()), (parity, pa.int64()))]
+    kinds = ((size, pa.int32()), (pos, pa.int32()), (parity, pa.int64()), (more, pa.int64()))
+    after = [pa.concat_arrays([pa.nulls(n, kind), pa.array(column, kind)]) for column, kind in kinds]
     return pa.RecordBatch.from_arrays(
         [
             pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(token)]),
@@ -228,7 +246,7 @@ def _found(pairs: np.ndarray, entries: list[np.ndarray]) -> pa.RecordBatch:
             pa.concat_arrays([pa.array(pairs[1]), pa.nulls(m, pa.int64())]),
             *after,
         ],
-        ["token", "a", "b", "size", "pos", "parity"],
+        ["token", "a", "b", "size", "pos", "parity", "more"],
     )
 
 
@@ -239,7 +257,7 @@ def sorted_lists(entries: DataFrame) -> DataFrame:
 
 
 def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes (a, b) whose token sets have a Jaccard similarity of ``percent`` or more.
+    """The rows of ``pairs`` whose nodes a and b have a Jaccard similarity of ``percent`` or more.
 
     Only sets that may be in a pair are sent; a filter of fixed size tells which.
     """
@@ -270,17 +288,19 @@ def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> Dat
         pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
         .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent)
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
 def further_pairs(some: DataFrame, every: DataFrame, percent: int) -> DataFrame:
     """Pairs between entries of ``some`` and of ``every`` in the same list that positions and sizes allow.
 
-    Both have (token, node, size, pos, parity) and a column ``group``; pairs of one group are left out.
+    Both have (token, node, size, pos, parity, more) and a column ``group``; pairs of one group are left out.
     """
-    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "pos", "parity", "group")]) for t, s in ((some, "x"), (every, "y")))
-    differ = F.expr(f"if(greatest(size_x, size_y) > {SKETCHED}, 0, bit_count(parity_x ^ parity_y))")
+    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "pos", "parity", "more", "group")]) for t, s in ((some, "x"), (every, "y")))
+    # Folding both words of each set gives the same classes whatever the sets' sizes.
+    bits = "bit_count(parity_x ^ more_x ^ parity_y ^ more_y)"
+    differ = F.expr(f"if(greatest(size_x, size_y) > {SKETCHED}, 0, {bits})")
     most = F.least(F.expr("size_x - pos_x"), F.expr("size_y - pos_y"), F.floor((F.expr("size_x + size_y") - differ) / 2))
     near = (F.col("group_x") != F.col("group_y")) & (most * 100 >= (F.expr("size_x + size_y") - most) * percent)
     joined = x.join(y, (x["token"] == y["token"]) & near)
