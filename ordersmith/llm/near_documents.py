@@ -23,7 +23,7 @@ from ordersmith.llm.components import connected_components
 from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 
-CENTRES = 16  # sets of a list that are paired with all others at once
+CENTRES = 16  # sets of a list that others are paired with at once
 SCAN_COST = 4  # scanning a list's entry and checking its pairs, in units of writing one entry
 
 

@@ -19,7 +19,7 @@ from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix,
 from ordersmith.llm.words import distinct, word_hashes
 
 
-CENTRES = 1024  # lines of a list that are paired with all others at once
+CENTRES = 1024  # lines of a list that others are paired with at once
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +71,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ordered = _ordered(pairs, classes).checkpoint()
     later = _matched(docs, ordered, percent)
 
-    # In long lists, the lines still without an earlier match are paired with all others.
+    # In crowded lists, the lines still without an earlier match are paired with all others.
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     if not entries.isEmpty():
         entries = entries.withColumn("group", F.col("node"))

@@ -27,6 +27,7 @@ COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
 FILTER_BITS = 21  # size of the filter for nodes that take part in a candidate pair
 ONE_WORD, SKETCHED = 64, 256  # largest sets whose parities are sent as one and as two words
+PARTNERS = 8  # pairs of a set within a list that are tried at once
 SCANNED_ROWS = 100_000  # entries scanned at once
 REMEMBERED = 200_000  # nodes of which a task remembers that it has sent them
 
@@ -178,9 +179,10 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
     """Scan the lists of sets that share a token for pairs that can be similar.
 
-    The first ``centres`` sets of a list, those with the token nearest to the
-    front, are paired with all others. Returns the pairs as (a, b), and the
-    entries of lists that have further pairs as (token, a, size, pos, parity, more).
+    Each set is paired with the first ``PARTNERS`` that can match it among the
+    first ``centres`` of the list, those with the token nearest to the front.
+    Returns the pairs as (a, b), and the entries of lists that have further
+    pairs as (token, a, size, pos, parity, more).
     Positions, sizes and parities bound what a pair can share and rule out most.
     """
 
@@ -202,6 +204,10 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
             rank = index - begin
             later = index[(rank > 0) & (index >= old)]
             found = []
+            partners = np.zeros(len(token), np.int64)
+            lengthy = np.zeros(len(token), bool)  # by first entry: lists with further pairs
+            lengthy[begin[rank > centres]] = True
+            lengthy[0] |= long_run
             for c in range(centres):
                 later = later[rank[later] > c]
                 if not len(later):
@@ -210,15 +216,18 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
                 most = np.minimum(size[i] - pos[i], size[j] - pos[j])
                 most = np.minimum(most, (size[i] + size[j] - _differing(size, parity, more, i, j)) // 2)
                 ok = (100 * most >= percent * (size[i] + size[j] - most)) & (node[i] != node[j])
-                found.append(np.stack([np.minimum(node[i], node[j])[ok], np.maximum(node[i], node[j])[ok]]))
+                i, j = i[ok], j[ok]
+                full = partners[j] >= PARTNERS
+                lengthy[begin[j[full]]] = True
+                i, j = i[~full], j[~full]
+                partners[j] += 1
+                found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
             pairs = np.unique(np.hstack(found), axis=1) if found else np.zeros((2, 0), np.int64)
-            # Entries of lists with more sets than centres; the centres follow when a list turns out to be long.
-            lengthy = np.zeros(len(token), bool)
-            lengthy[begin[rank > centres]] = True
+            # Earlier entries of a list follow when it turns out to have further pairs.
             entry = lengthy[begin] & ((index >= old) | ((begin == 0) & (not long_run)))
             yield _found(pairs, [c[entry] for c in columns])
             last = int(begin[-1])
-            long_run = bool(lengthy[last] or (long_run and last == 0))
+            long_run = bool(lengthy[last])
             kept = [c[last : last + centres + 1] for c in columns]
 
     columns = ("token", "node", "size", "pos", "parity", "more")
