@@ -86,7 +86,7 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
     open_ = entries.join(mains.where("low < high"), "token").checkpoint()
-    more = further_pairs(open_.where("group != main"), open_, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y").join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, more, percent)))
 

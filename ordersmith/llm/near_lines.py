@@ -71,11 +71,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ordered = _ordered(pairs, classes).checkpoint()
     later = _matched(docs, ordered, percent)
 
-    # In crowded lists, the lines still without an earlier match are paired with all others.
+    # In crowded lists, the lines still without an earlier match are paired with all earlier ones.
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     if not entries.isEmpty():
-        entries = entries.withColumn("group", F.col("node"))
-        more = further_pairs(entries.join(later, F.col("node") == F.col("later"), "left_anti"), entries, percent)
+        entries = entries.join(classes, "node")
+        more = further_pairs(entries.join(later, F.col("node") == F.col("later"), "left_anti"), entries, percent, "first_x > first_y")
         more = _ordered(more.join(ordered, ["a", "b"], "left_anti"), classes).checkpoint()
         later = later.union(_matched(docs, more, percent)).distinct()
 

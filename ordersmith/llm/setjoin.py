@@ -301,16 +301,17 @@ def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> Dat
     )
 
 
-def further_pairs(some: DataFrame, every: DataFrame, percent: int) -> DataFrame:
+def further_pairs(some: DataFrame, every: DataFrame, percent: int, rule: str) -> DataFrame:
     """Pairs between entries of ``some`` and of ``every`` in the same list that positions and sizes allow.
 
-    Both have (token, node, size, pos, parity, more) and a column ``group``; pairs of one group are left out.
+    Both have (token, node, size, pos, parity, more) and the columns of ``rule``,
+    an SQL condition on pairs that calls them ``_x`` in ``some`` and ``_y`` in ``every``.
     """
-    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "pos", "parity", "more", "group")]) for t, s in ((some, "x"), (every, "y")))
+    x, y = (t.select("token", *[F.col(c).alias(f"{c}_{s}") for c in t.columns if c != "token"]) for t, s in ((some, "x"), (every, "y")))
     # Folding both words of each set gives the same classes whatever the sets' sizes.
     bits = "bit_count(parity_x ^ more_x ^ parity_y ^ more_y)"
     differ = F.expr(f"if(greatest(size_x, size_y) > {SKETCHED}, 0, {bits})")
     most = F.least(F.expr("size_x - pos_x"), F.expr("size_y - pos_y"), F.floor((F.expr("size_x + size_y") - differ) / 2))
-    near = (F.col("group_x") != F.col("group_y")) & (most * 100 >= (F.expr("size_x + size_y") - most) * percent)
+    near = F.expr(rule) & (most * 100 >= (F.expr("size_x + size_y") - most) * percent)
     joined = x.join(y, (x["token"] == y["token"]) & near)
     return joined.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
