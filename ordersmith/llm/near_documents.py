@@ -77,16 +77,22 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists = sorted_lists(postings(docs, document_shingles, heavy_light_keys(rarity, percent), 4))
     found = candidates(lists, percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
-    links = verify(docs, document_shingles, pairs, percent).checkpoint()
-    groups = connected_components(links)
-
+    # One link is enough to join a component, so each document is first compared with one candidate.
+    tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    groups = connected_components(verify(docs, document_shingles, tried, percent))
+
+    # What can still connect two components: further pairs, and those of crowded lists.
+    named = [groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
+    apart = pairs.join(tried, ["a", "b"], "left_anti").join(named[0], "a", "left").join(named[1], "b", "left")
+    apart = apart.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
     open_ = entries.join(mains.where("low < high"), "token").checkpoint()
-    more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y").join(pairs, ["a", "b"], "left_anti").checkpoint()
+    more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y")
+    more = apart.union(more.join(pairs, ["a", "b"], "left_anti")).checkpoint()
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, more, percent)))
 
