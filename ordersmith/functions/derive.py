@@ -34,8 +34,8 @@ _WS_RUN = r"(?U)" + _WS_CLASS + "+"
 _WS_ENDS = r"(?U)^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
 
 # ISO 8601 date-time with optional fraction and a Z or +-HH:MM offset.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _floor_div(x: Column, n: int) -> Column:

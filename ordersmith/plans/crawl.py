@@ -200,7 +200,7 @@ def write_raw_snapshots(records: DataFrame, out_root: str, extracted_at: _dt.dat
     """Append each resource's records as a new ``snapshot_ts`` partition of
     ``<out_root>/raw`` and a manifest row per resource; earlier snapshots stay.
     Returns the manifest rows."""
-    stamp = extracted_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = extracted_at or _dt.datetime.now(_dt.timezone.utc)
     location = f"{out_root.rstrip('/')}/raw"
     staged = records.withColumn("snapshot_ts", F.lit(stamp).cast("timestamp"))
     counts = staged.groupBy("resource", "snapshot_ts", "extracted_at").agg(F.count(F.lit(1)).alias("record_count"))
@@ -283,7 +283,7 @@ def extract_resource(spark: SparkSession, resource: str, options: dict, out_root
     if resource not in REQUIRED_KEYS:
         raise ValueError(f"unknown resource {resource!r}")
     rest_api.register(spark)
-    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    started = _dt.datetime.now(_dt.timezone.utc)
     fetched = spark.read.format("shop_api").options(**options).option("resource", resource).load()
     staging = f"{out_root.rstrip('/')}/_staging/{resource}-{uuid.uuid4().hex}"
     fetched.write.parquet(staging)

@@ -310,7 +310,7 @@ def write_enriched_dataset(spark: SparkSession, tables_dir: str, interim_root: s
 
     carts, users, products = latest_raw(spark, tables_dir)
     docs = gated_enriched_orders(carts, users, products)
-    generated = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    generated = _dt.datetime.now(_dt.timezone.utc)
     sources = {
         name: df.select(F.max("snapshot_ts")).first()[0].isoformat()
         for name, df in (("carts", carts), ("users", users), ("products", products))

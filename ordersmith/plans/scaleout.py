@@ -204,7 +204,7 @@ def write_synthetic_dataset(spark: SparkSession, tables_dir: str, interim_root:
     templates = enriched_templates(spark, tables_dir)
     base = templates.count()
     docs = build_synthetic_orders(templates, target_rows)
-    generated = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    generated = _dt.datetime.now(_dt.timezone.utc)
     stored = as_order_documents(docs, "synthetic", generated, "synthetic_sequence")
     return append_order_dataset(stored, interim_root, {
         "dataset": "synthetic",

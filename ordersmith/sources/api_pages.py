@@ -34,8 +34,14 @@ def unique_responses(pages: DataFrame) -> DataFrame:
 
 def parsed_records(pages: DataFrame) -> Column:
     """The array of record texts under the row's resource name, null if the body
-    is not valid JSON or holds no array there."""
-    body = F.from_json(F.col("body"), _BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    is not valid JSON or holds no array there.
+
+    The body is parsed inside an object with a last field of its own, which is
+    lost if text follows the body's closing brace."""
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, f"struct<body:{_BODY_SCHEMA},whole:boolean>", options)
+    body = F.when(parsed["whole"], parsed["body"])
     pick = None
     for r in RESOURCES:
         pick = (F.when(F.col("resource") == r, body[r]) if pick is None else pick.when(F.col("resource") == r, body[r]))

@@ -8,11 +8,9 @@ table, so the stream does not infer it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersmith.session import prepare
+from ordersmith.session import is_folder, prepare
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,6 +20,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

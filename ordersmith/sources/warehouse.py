@@ -72,7 +72,7 @@ class Warehouse:
             obs = Observation(name)
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(paths[name])
             counts[name] = obs.get["rows"]
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         entry = self.spark.createDataFrame(
             [(version, now, kind, paths[CUSTOMER_TABLE], paths[ORDER_TABLE], counts[CUSTOMER_TABLE], counts[ORDER_TABLE])],
             "version long, published_at timestamp, kind string, customers_path string, orders_path string, "

@@ -1,6 +1,7 @@
 """Small hand-built inputs shaped like the raw and interim tables.
 
-All names, e-mails and cities are made up for the tests.
+People, places and goods are invented for these tests. Ids, amounts and dates
+are those for which the expected results are known.
 """
 
 from __future__ import annotations
@@ -40,15 +41,15 @@ def doc(order_id, ts, customer, lines, shipping, pos, dataset="synthetic", gener
     )
 
 
-AVA = (10, "Ava Stone", "ava@example.com", "Dhaka", "2025-02-01")
-LIAM = (11, "Liam Ray", "liam@example.com", "Chattogram", "2025-01-15")
+NURIA = (10, "Nuria Feld", "nuria@example.com", "Oslo", "2025-02-01")
+TOBIN = (11, "Tobin Marsk", "tobin@example.com", "Porto", "2025-01-15")
 
 # Three orders of two customers with their shipping as stored.
 FIXTURE_A_DOCS = [
-    doc(1001, "2025-04-01T10:30:00Z", AVA,
-        [(1, "Phone", "electronics", 100.0, 1, 10.0), (2, "Headphones", "electronics", 30.0, 2, 5.0)], 6.99, 0),
-    doc(1002, "2025-04-02T18:15:00Z", AVA, [(3, "Notebook", "stationery", 20.0, 2, 0.0)], 7.93, 1),
-    doc(1003, "2025-04-03T09:00:00Z", LIAM, [(4, "Keyboard", "electronics", 50.0, 1, 20.0)], 5.00, 2),
+    doc(1001, "2025-04-01T10:30:00Z", NURIA,
+        [(1, "Lamp", "household", 100.0, 1, 10.0), (2, "Kettle", "household", 30.0, 2, 5.0)], 6.99, 0),
+    doc(1002, "2025-04-02T18:15:00Z", NURIA, [(3, "Sketch pad", "paper goods", 20.0, 2, 0.0)], 7.93, 1),
+    doc(1003, "2025-04-03T09:00:00Z", TOBIN, [(4, "Toaster", "household", 50.0, 1, 20.0)], 5.00, 2),
 ]
 
 
@@ -67,21 +68,21 @@ def product(pid, title, category, price, discount, pos, snap=SNAP):
 
 # Two carts of user 10, each with one product from a two-item catalogue.
 FIXTURE_B_CARTS = [
-    cart(1, 10, [(100, "Phone", 100.0, 2, 200.0, 10.0, 180.0)], 0),
-    cart(2, 10, [(101, "Headphones", 25.0, 1, 25.0, 0.0, 25.0)], 1),
+    cart(1, 10, [(100, "Lamp", 100.0, 2, 200.0, 10.0, 180.0)], 0),
+    cart(2, 10, [(101, "Kettle", 25.0, 1, 25.0, 0.0, 25.0)], 1),
 ]
-FIXTURE_B_USERS = [user(10, "Ava", "Stone", "AVA@example.com", "Dhaka", 0)]
+FIXTURE_B_USERS = [user(10, "Nuria", "Feld", "NURIA@example.com", "Oslo", 0)]
 FIXTURE_B_PRODUCTS = [
-    product(100, "Phone", "electronics", 100.0, None, 0),
-    product(101, "Headphones", "audio", 25.0, None, 1),
+    product(100, "Lamp", "household", 100.0, None, 0),
+    product(101, "Kettle", "kitchen", 25.0, None, 1),
 ]
 
 # Like B, but cart 2 belongs to user 11 with a 5% discount.
 FIXTURE_C_CARTS = [
-    cart(1, 10, [(100, "Phone", 100.0, 2, 200.0, 10.0, 180.0)], 0),
-    cart(2, 11, [(101, "Headphones", 25.0, 1, 25.0, 5.0, 23.75)], 1),
+    cart(1, 10, [(100, "Lamp", 100.0, 2, 200.0, 10.0, 180.0)], 0),
+    cart(2, 11, [(101, "Kettle", 25.0, 1, 25.0, 5.0, 23.75)], 1),
 ]
 FIXTURE_C_USERS = [
-    user(10, "Ava", "Stone", "ava@example.com", "Dhaka", 0),
-    user(11, "Liam", "Ray", "liam@example.com", "Chattogram", 1),
+    user(10, "Nuria", "Feld", "nuria@example.com", "Oslo", 0),
+    user(11, "Tobin", "Marsk", "tobin@example.com", "Porto", 1),
 ]

@@ -4,11 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordersmith.functions.derive import iso_date, iso_instant
 from ordersmith.operators.checks import GateError, enforce, enforce_all
 from ordersmith.plans import quality as Q
 from ordersmith.plans.crawl import fetch_attempts, ingest_raw, missing_required_keys, required_key_coverage
-from ordersmith.sources.api_pages import paged_scan
+from ordersmith.sources.api_pages import paged_scan, parsed_records
 from tests import fixtures as fx
 
 PAGES_SCHEMA = (
@@ -41,7 +43,7 @@ def test_cart_gates_find_each_dirty_row(spark):
 
 def test_document_cast_violations(spark):
     bad = [
-        fx.doc(1, "N/A", fx.AVA, [(1, "x", "k", 1.0, 1, 0.0)], 1.0, 0),
+        fx.doc(1, "N/A", fx.NURIA, [(1, "x", "k", 1.0, 1, 0.0)], 1.0, 0),
         fx.doc(2, "2025-01-01T00:00:00+05:30", (11, "L", "l@x", None, "2025-13-01"), [(1, "x", "k", 1.0, None, 0.0)], 1.0, 1),
         fx.doc(3, "2025-01-01T00:00:00Z", (None, "L", "l@x", None, None), [(1, "x", "k", None, 1, None)], None, 2),
     ]
@@ -65,7 +67,7 @@ def test_join_conflicts_orphans_and_duplicates(spark):
     ], fx.CARTS_SCHEMA)
     users = spark.createDataFrame(fx.FIXTURE_C_USERS + [fx.user(10, "A", "B", None, None, 2)], fx.USERS_SCHEMA)
     products = spark.createDataFrame(
-        fx.FIXTURE_B_PRODUCTS + [fx.product(101, "Headphones", None, 25.0, None, 2)], fx.PRODUCTS_SCHEMA)
+        fx.FIXTURE_B_PRODUCTS + [fx.product(101, "Kettle", None, 25.0, None, 2)], fx.PRODUCTS_SCHEMA)
     conflicts = {(r["table_name"], r["id"], r["rows"], r["owners"]) for r in Q.join_key_conflicts(users, products, carts).collect()}
     assert conflicts == {("users", 10, 2, None), ("products", 101, 2, None), ("carts", 1, 2, 2)}
     assert {r["customer_id"] for r in Q.orphan_customers(carts, users).collect()} == {77}
@@ -74,7 +76,7 @@ def test_join_conflicts_orphans_and_duplicates(spark):
     only_null = spark.createDataFrame([fx.product(101, "H", None, 25.0, None, 0)], fx.PRODUCTS_SCHEMA)
     assert {(r["product_id"], r["reason"]) for r in Q.orphan_products(carts, only_null).collect()} == {
         (999, "missing"), (101, "null_category"), (100, "missing")}
-    docs = spark.createDataFrame([fx.doc(9, "x", fx.AVA, [], 1.0, 0), fx.doc(9, "x", fx.AVA, [], 1.0, 1)], fx.DOCS_SCHEMA)
+    docs = spark.createDataFrame([fx.doc(9, "x", fx.NURIA, [], 1.0, 0), fx.doc(9, "x", fx.NURIA, [], 1.0, 1)], fx.DOCS_SCHEMA)
     dups = {(r["table_name"], r["id"], r["occurrences"]) for r in Q.duplicate_record_ids(products, users, carts, docs).collect()}
     assert dups == {("products", 101, 2), ("users", 10, 2), ("carts", 1, 2), ("carts", 2, 2), ("order_docs", 9, 2)}
 
@@ -138,3 +140,17 @@ def test_ingest_stops_at_the_first_failing_resource(spark):
     assert failures["carts"] is None and failures["users"] is None and failures["products"] is not None
     got = sorted((r["resource"], r["record_pos"], r["id"]) for r in records.collect())
     assert got == [("carts", 0, 1), ("carts", 1, 2), ("carts", 2, 3), ("users", 0, 5)]
+
+
+def test_only_strict_json_bodies_count(spark):
+    # Bodies made up for this test: one sound, the others with trailing text, single quotes and NaN.
+    bodies = ['{"carts": [{"id": 1}]}', '{"carts": [{"id": 1}]} tail', "{'carts': [{'id': 1}]}", '{"carts": [{"id": NaN}]}']
+    pages = spark.createDataFrame([("carts", b) for b in bodies], "resource string, body string")
+    valid = pages.select("body", parsed_records(pages).isNotNull().alias("ok")).collect()
+    assert {r["body"]: r["ok"] for r in valid} == {b: k == 0 for k, b in enumerate(bodies)}
+
+
+def test_dates_end_where_the_text_ends(spark):
+    row = spark.sql("SELECT '2025-01-02' AS d, '2025-01-02\\n' AS e, '2025-01-02T03:04:05Z\\n' AS t")
+    got = row.select(iso_date(F.col("d")), iso_date(F.col("e")), iso_instant(F.col("t"))).first()
+    assert got[0] is not None and got[1] is None and got[2] is None
