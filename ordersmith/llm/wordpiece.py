@@ -68,6 +68,8 @@ class PieceCounter(dict):
         return count
 
     def _count(self, word: str) -> int:
+        if not word:
+            return 0
         state, count = 0, 0
         for letter in word:
             while letter not in self.next[state]:
