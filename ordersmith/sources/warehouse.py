@@ -29,6 +29,7 @@ class PublishedVersion:
     version: int
     customers_path: str
     orders_path: str
+    customer_rows: int
 
 
 class Warehouse:
@@ -45,30 +46,45 @@ class Warehouse:
     def manifest_path(self) -> str:
         return f"{self.root}/_published"
 
-    def _latest(self) -> PublishedVersion | None:
-        if not path_exists(self.spark, self.manifest_path):
+    def _latest(self, version: int | None = None) -> PublishedVersion | None:
+        """The newest manifest row, or that of the given version."""
+        if version == 0 or not path_exists(self.spark, self.manifest_path):
             return None
         rows = self.spark.read.parquet(self.manifest_path)
-        row = rows.orderBy(F.col("version").desc()).select("version", "customers_path", "orders_path").first()
-        return None if row is None else PublishedVersion(row["version"], row["customers_path"], row["orders_path"])
+        if version is not None:
+            rows = rows.where(F.col("version") == version)
+        row = rows.orderBy(F.col("version").desc()).first()
+        return row and PublishedVersion(row["version"], row["customers_path"], row["orders_path"], row["customer_rows"])
 
-    def tables(self) -> tuple[DataFrame, DataFrame]:
-        """(customers, orders) as currently published."""
+    def version(self) -> int:
+        """The number of the published version; 0 before the first."""
         latest = self._latest()
+        return latest.version if latest else 0
+
+    def tables(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """(customers, orders) as currently published, or as of an earlier version (0: the seed tables)."""
+        latest = self._latest(version)
         if latest is None:
             if self.seed_customers is None or self.seed_orders is None:
                 raise RuntimeError(f"nothing is published under {self.root}")
             return self.seed_customers, self.seed_orders
         return self.spark.read.parquet(latest.customers_path), self.spark.read.parquet(latest.orders_path)
 
-    def publish(self, customers: DataFrame, orders: DataFrame, kind: str) -> dict:
-        """Write both tables as a new version, then make it current with one manifest row."""
+    def publish(self, customers: DataFrame | None, orders: DataFrame, kind: str) -> dict:
+        """Write both tables as a new version, then make it current with one manifest row.
+
+        Without ``customers``, the published customer table stays as it is and isn't copied."""
         latest = self._latest()
         version = 1 if latest is None else latest.version + 1
         tag = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         paths = {CUSTOMER_TABLE: f"{self.root}/{CUSTOMER_TABLE}/{tag}", ORDER_TABLE: f"{self.root}/{ORDER_TABLE}/{tag}"}
-        counts = {}
-        for name, df in ((CUSTOMER_TABLE, customers), (ORDER_TABLE, orders)):
+        written, counts = {CUSTOMER_TABLE: customers, ORDER_TABLE: orders}, {}
+        if customers is None and latest:
+            del written[CUSTOMER_TABLE]
+            paths[CUSTOMER_TABLE], counts[CUSTOMER_TABLE] = latest.customers_path, latest.customer_rows
+        elif customers is None:
+            written[CUSTOMER_TABLE] = self.tables()[0]
+        for name, df in written.items():
             obs = Observation(name)
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(paths[name])
             counts[name] = obs.get["rows"]
