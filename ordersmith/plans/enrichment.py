@@ -177,11 +177,6 @@ def _line_item(lines: DataFrame) -> F.Column:
     return F.struct(F.col("product_id").alias("id"), "title", "category", "price", "quantity", "discount")
 
 
-def nest_lines(lines: DataFrame) -> DataFrame:
-    """Each order's line items as an array in line_sequence order."""
-    return lines.groupBy("order_id").agg(_sorted_items(lines).alias("products"))
-
-
 def _sorted_items(lines: DataFrame) -> F.Column:
     """Line items sorted by their place in the order: ``line_sequence`` when the
     lines carry it, else (record_pos, array index), which gives the same order."""

@@ -119,7 +119,7 @@ def make_transport(options: dict):
 @dataclass(frozen=True)
 class PageRange(InputPartition):
     start: int
-    end: int
+    end: int | None  # None: up to the first empty page
 
 
 def fetch_page(transport, resource: str, skip: int, limit: int, max_attempts: int, backoff: float) -> dict:
@@ -170,15 +170,15 @@ class ShopApiReader(DataSourceReader):
         first = self._fetch(make_transport(self.options), 0, self.page_size)
         total = _whole(first.get("total"))
         if total is None:
-            return [PageRange(0, self.page_size)]
+            return [PageRange(0, None)]
         span = self.page_size * int(self.options["pages_per_partition"])
         return [PageRange(start, min(start + span, total)) for start in range(0, max(total, 1), span)]
 
     def read(self, partition: PageRange):
         transport = make_transport(self.options)
         skip = partition.start
-        while skip < partition.end:
-            limit = min(self.page_size, partition.end - skip)
+        while partition.end is None or skip < partition.end:
+            limit = self.page_size if partition.end is None else min(self.page_size, partition.end - skip)
             body = self._fetch(transport, skip, limit)
             records = body[self.resource][:limit]
             if not records:
