@@ -4,6 +4,10 @@ A document is the set of its five-word shingles. Each of ``PERMUTATIONS``
 universal hash functions orders all shingles anew; the fingerprint keeps every
 function's smallest value over the set. The share of equal values in two
 fingerprints estimates the Jaccard similarity of the two sets.
+
+To find near duplicates, fingerprints are cut into ``BANDS``. Documents that
+agree in a whole band are joined on it, and their true similarity is verified.
+Of pairs with a similarity of 0.8, about 2 in 10,000 share no band.
 """
 
 from __future__ import annotations
@@ -17,29 +21,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ordersmith.llm.words import distinct, plain, shingle_hashes, slices, word_hashes
+from ordersmith.llm.near_documents import link_documents
+from ordersmith.llm.words import mix, plain, shingle_hashes, slices, word_hashes
 
 PERMUTATIONS = 64
+BANDS = 16
 _rng = np.random.default_rng(97)
 _TIMES = _rng.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 _PLUS = _rng.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
 
 
+def smallest(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The smallest value that each permutation gives to each range of shingles; all ones for an empty range."""
+    rows = np.full((len(first) - 1, PERMUTATIONS), 0xFFFFFFFF, np.uint32)
+    full = np.flatnonzero(np.diff(first))
+    if len(full):
+        for k in range(PERMUTATIONS):
+            order = (shingles * _TIMES[k] + _PLUS[k]) >> np.uint64(32)
+            rows[full, k] = np.minimum.reduceat(order, first[full])
+    return rows
+
+
 def signatures(texts: pa.Array) -> np.ndarray:
     """Fingerprint of each text as a row of 32-bit values; all ones for a text without words."""
     texts = plain(texts)
-    rows = np.full((len(texts), PERMUTATIONS), 0xFFFFFFFF, np.uint32)
+    rows = np.empty((len(texts), PERMUTATIONS), np.uint32)
     for start, stop in slices(texts, 1 << 18):
         words, first, _ = word_hashes(texts.slice(start, stop - start))
-        shingles, first = shingle_hashes(words, first)
-        full = np.flatnonzero(np.diff(first))
-        if len(full):
-            for k in range(PERMUTATIONS):
-                order = (shingles * _TIMES[k] + _PLUS[k]) >> np.uint64(32)
-                rows[start + full, k] = np.minimum.reduceat(order, first[full])
+        rows[start:stop] = smallest(*shingle_hashes(words, first))
     return rows
 
 
+def bands(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for each band of each set's fingerprint, the set it belongs to, and 0 as its position."""
+    rows = smallest(shingles, first).astype(np.uint64).reshape(len(first) - 1, BANDS, -1)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
+    for k in range(rows.shape[2]):
+        keys = mix(keys * np.uint64(3) + rows[:, :, k])
+    return keys.ravel(), np.repeat(np.arange(len(rows)), BANDS), np.zeros(keys.size, np.int64)
+
+
+def link_by_bands(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Components of documents that share a band and have a Jaccard similarity of ``percent`` or more.
+
+    Takes and returns what ``link_documents`` does, but reads far fewer keys of
+    long documents, at the price of a rare missed pair."""
+    return link_documents(docs, percent, lambda rarity, percent: bands)
+
+
 def _hex(rows: np.ndarray) -> pa.Array:
     return pa.array([row.astype(">u4").tobytes().hex() for row in rows], pa.string())
 

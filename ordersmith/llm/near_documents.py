@@ -14,6 +14,8 @@ as it has members, and yet every link between components is tried.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -65,16 +67,17 @@ def heavy_light_keys(rarity: np.ndarray, percent: int):
     return keys
 
 
-def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_light_keys) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has doc_id and text. Returns, for each row, doc_id, n_shingles and
     component_id, the smallest id that links reach. Documents without words are
     linked with nothing. Rows that repeat an id are one document; rows without
     an id give a component without an id unless a linked one has it.
+    ``keys(rarity, percent)`` gives the function that chooses what to index of each set.
     """
     units, rarity = profile(docs, document_shingles)
-    lists = sorted_lists(postings(docs, document_shingles, heavy_light_keys(rarity, percent), 4))
+    lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), 4))
     found = candidates(lists, percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
     # One link is enough to join a component, so each document is first compared with one candidate.

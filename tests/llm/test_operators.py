@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordersmith.llm.embeddings import link_vectors
-from ordersmith.llm.fingerprints import edit_documents
+from ordersmith.llm.fingerprints import edit_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
 from ordersmith.llm.licenses import scan_licenses
 from ordersmith.llm.mixing import mix_sources
@@ -109,6 +109,30 @@ def test_fingerprints(docs, empty):
     assert edit_documents(empty, 3).count() == 0
 
 
+def test_links_by_bands_equal_brute_force(spark, docs, empty):
+    rng = np.random.default_rng(5)
+    texts = []
+    for k in range(40):
+        words = [f"w{k}x{i}" for i in range(30 + 10 * (k % 9))]
+        for _ in range(6):
+            changed = list(words)
+            for at in rng.integers(0, len(words), rng.integers(0, 4)):
+                changed[at] = f"new{rng.integers(1 << 30)}"
+            texts.append(" ".join(changed))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b - b % 6, b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = by_id(link_by_bands(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[k]["component_id"] for k in range(len(texts))] == root
+    got = by_id(link_by_bands(docs))
+    assert [got[k]["component_id"] for k in range(10)] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9]
+    assert link_by_bands(empty).count() == 0
+
+
 def test_licenses(spark, empty):
     texts = ["Released under the MIT License.", "mit der license", None, "x Licensed under CC BY-NC 4.0.", "Apache\nLicense; General Public License"]
     got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
