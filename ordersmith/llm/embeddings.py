@@ -1,8 +1,10 @@
 """Near-duplicate vectors by counting collisions of one-dimensional projections.
 
 Similar unit vectors have similar projections onto any direction. Vectors are
-first dealt into cells of a few random directions, several times over, so that
-a similar pair shares a cell at least once. Within a cell every one of
+first dealt into cells of a few random directions, several times over. More
+vectors need more directions to keep cells small, and more directions need more
+such tables, so that a similar pair shares a cell at least once with a chance
+of ``RECALL`` in a table of any size. Within a cell every one of
 ``WINDOWS`` further projections is sorted, and a window around each query
 gives those it collides with. Pairs that collide as often as all but one in a
 thousand pairs at the threshold would are verified by their exact cosine.
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
 
-TABLES = 10
+RECALL = 0.99  # chance that a pair just at the threshold shares a cell in some table
+LEAST_TABLES = 10  # small collections afford a better chance
 WIDTH = 2.0  # of a cell; projections of unit vectors have a standard deviation of 1
 CELL_ROWS = 200  # wanted on average
 BLOCK_ROWS = 1024
@@ -36,6 +39,14 @@ def _directions(dimensions: int, count: int, use: int) -> np.ndarray:
     return np.random.default_rng((SEED, use, dimensions)).normal(size=(dimensions, count))
 
 
+def tables_for(directions: int, cosine: float) -> int:
+    """Tables needed for a pair at ``cosine`` to share a cell of ``directions`` directions with a chance of ``RECALL`` or more."""
+    spread = math.sqrt(max(2 - 2 * cosine, 1e-12))  # standard deviation of the difference of two projections
+    ratio = WIDTH / spread
+    same = math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+    return max(LEAST_TABLES, math.ceil(math.log(1 - RECALL) / math.log1p(-(same**directions))))
+
+
 def window(cosine: float, missed: float = 0.001) -> tuple[float, int]:
     """Half-width of the windows, and the number of collisions that all but ``missed`` of pairs at ``cosine`` reach."""
     spread = math.sqrt(2 - 2 * cosine)
@@ -51,25 +62,25 @@ def _unit(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _cells(vectors: DataFrame, directions: int) -> DataFrame:
+def _cells(vectors: DataFrame, directions: int, tables: int) -> DataFrame:
     """(id, copies, embedding) with ``cells``, the vector's cell in each table."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.asarray(batch.column(2).value_lengths())
-            cells = np.zeros((batch.num_rows, TABLES), np.int64)
+            cells = np.zeros((batch.num_rows, tables), np.int64)
             for size in np.unique(lengths).tolist():
                 rows = np.flatnonzero(lengths == size)
                 x = _unit(batch.column(2).take(pa.array(rows)), size)
-                shift = np.random.default_rng(SEED).uniform(0, WIDTH, TABLES * directions)
-                places = np.floor((x @ _directions(size, TABLES * directions, 0) + shift) / WIDTH).astype(np.int64)
-                for table in range(TABLES):
-                    key = np.full(len(rows), size * TABLES + table, np.int64)
+                shift = np.random.default_rng(SEED).uniform(0, WIDTH, tables * directions)
+                places = np.floor((x @ _directions(size, tables * directions, 0) + shift) / WIDTH).astype(np.int64)
+                for table in range(tables):
+                    key = np.full(len(rows), size * tables + table, np.int64)
                     for place in places[:, table * directions : (table + 1) * directions].T:
                         key = key * 1_000_003 + place
                     cells[rows, table] = key
             flat = pa.array(cells.reshape(-1))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * TABLES, pa.int32()), flat)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * tables, pa.int32()), flat)
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "copies", "embedding", "cells"])
 
     return vectors.select("id", "copies", "embedding").mapInArrow(
@@ -118,7 +129,7 @@ def _links(group: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, np.n
     if group["low"][0].as_py() != group["high"][0].as_py():
         linked &= block[:, None] != block
     np.fill_diagonal(linked, False)
-    cells = np.asarray(group["cells"].combine_chunks().flatten()).reshape(-1, TABLES)
+    cells = np.asarray(group["cells"].combine_chunks().flatten()).reshape(len(x), -1)
     for table in range(group["table"][0].as_py()):  # pairs that an earlier table has found
         linked &= cells[:, table][:, None] != cells[:, table]
     if not linked.any():
@@ -142,7 +153,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     that links reach) and kept (whether it is that vector). Vectors that are
     null, empty or zero or hold a null or a non-finite number are linked with
     nothing, nor are vectors of different lengths. No pair below ``cosine`` is
-    linked; of the pairs just at it about 97% are found, of closer ones more.
+    linked; of the pairs just at it about 99% or more are found, of closer ones more,
+    however many vectors there are.
     """
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     sound = sound & F.exists("embedding", lambda v: v != 0)
@@ -153,7 +165,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     ).checkpoint()
     chance = 0.5  # that two unrelated vectors share a cell of one direction
     directions = max(1, math.ceil(math.log(max(classes.count() / CELL_ROWS, 1)) / -math.log(chance)))
-    dealt = _cells(classes, directions).checkpoint()
+    dealt = _cells(classes, directions, tables_for(directions, cosine)).checkpoint()
 
     placed = dealt.select("*", F.posexplode("cells").alias("table", "cell"))
     blocks = placed.groupBy("cell").count().where("count > 1")

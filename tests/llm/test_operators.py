@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ordersmith.llm.embeddings import link_vectors
+from ordersmith.llm.embeddings import RECALL, SEED, WIDTH, link_vectors, tables_for
 from ordersmith.llm.fingerprints import edit_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
 from ordersmith.llm.licenses import scan_licenses
@@ -165,3 +165,13 @@ def test_vectors(spark):
     found = got.n_links.loc[range(343)].to_numpy()
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum() and (got.n_links.loc[range(343, 349)] == 0).all()
     assert len(got) == 349
+
+
+@pytest.mark.parametrize("directions", [1, 9, 13, 16])
+def test_vectors_share_a_cell_however_many_directions(directions):
+    rng = np.random.default_rng(SEED)
+    tables, pairs = tables_for(directions, 0.95), 4000
+    gap = rng.normal(size=(pairs, tables, directions)) * np.sqrt(2 - 2 * 0.95)
+    place = rng.uniform(0, WIDTH, gap.shape)
+    shared = (np.floor((place + gap) / WIDTH) == 0).all(2).any(1)
+    assert shared.mean() > RECALL - 0.006
