@@ -19,7 +19,7 @@ from ordersmith.llm.near_lines import drop_repeated_lines, line_report
 from ordersmith.llm.packing import first_fit_decreasing, pack_documents
 from ordersmith.llm.pseudonyms import pseudonymise
 from ordersmith.llm.tokens import WordTokenizer, tokenizer_json
-from ordersmith.llm.wordpiece import PieceCounter, count_tokens
+from ordersmith.llm.wordpiece import PieceCounter, count_tokens, vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, file string, size long"
 LONG = " ".join(f"word{k}" for k in range(60))
@@ -89,6 +89,26 @@ def test_word_pieces(docs, empty):
     assert count_tokens(empty).count() == 0
 
 
+def test_word_pieces_of_numbers_and_rare_letters():
+    starts, rests, spelled = vocabulary()
+    count = PieceCounter(starts, rests, spelled)
+    known = {"▁" + p for p in starts} | set(rests)
+    assert count["4111111111111111"] == 17
+
+    def longest_match(rest: str) -> int:
+        total = 0
+        while rest:
+            size = next((n for n in range(min(len(rest), 40), 0, -1) if rest[:n] in known), 0)
+            total += 1 if size else len(rest[0].encode())
+            rest = rest[size or 1 :]
+        return total
+
+    for word in ["7", "2024-02-29", "漢字かな交じり文", "\U0001f9ffx", "x\u1234the", "(word)", "ꙮ", "a▁the", "Übergrößenträger", "don’t"]:
+        assert count[word] == longest_match("▁" + word), word
+    plain = PieceCounter(["", "ab"], ["a", "c"])
+    assert [plain[w] for w in ("a", "abc", "ca")] == [2, 2, 3] and plain["x"] > 1 << 39
+
+
 def test_language(spark, docs, empty):
     words = {"aa": "the of and with this that", "bb": "der und mit nicht eine schon"}
     rows = [(k, " ".join(words[x].split()[k % 5 :]) * 3, x) for k in range(60) for x in words]
