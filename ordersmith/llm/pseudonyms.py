@@ -15,17 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+LONG = r"[0-9](?:[ -]?[0-9]){12,18}"
 #: What each kind looks like in a text; the first that fits wins.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "address": rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-[01][0-9]-[0-3][0-9](?![0-9-])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9+])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "card": rf"(?<![0-9+]){LONG}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{3,4}(?![0-9])",
     "key": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]{0,15}[0-9])[0-9a-f]{16,128})(?![A-Za-z0-9])",
 }
-ANY = "|".join(PATTERNS.values())
+#: How card numbers are written next to other numbers: in groups of four or more digits, of which the last may be shorter.
+GROUPED = r"^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]{1,3})?$"
+CARD_DIGITS = (16, 15, 19, 18, 17, 14, 13)  # the likeliest first
 ROUNDS = 4
 #: A Gregorian cycle of 400 years has 189 * 773 days.
 CYCLE, LEFT_DAYS, RIGHT_DAYS = 146_097, 189, 773
@@ -92,12 +95,43 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _valid(value: Column) -> Column:
+    return _check_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0
+
+
+def _cards(text: Column) -> Column:
+    """The card numbers with a valid check digit in a text, the likeliest first.
+
+    Other digits may stand next to a card number, such as its expiry date, so
+    every run of whole groups of digits is tried that has the length of one.
+    Runs in unusual groups only count if no other digits stand next to them.
+    """
+    found = []
+    for digits in CARD_DIGITS:
+        run = rf"([0-9](?:[ -]?[0-9]){{{digits - 1}}})"
+        grouped = F.regexp_extract_all(text, F.lit(rf"(?<![0-9+])(?={run}(?![0-9]))"), F.lit(1))
+        found.append(F.filter(grouped, lambda value: value.rlike(GROUPED)))
+    alone = rf"(?<![0-9+])(?<![0-9][ -]){LONG}(?![ -]?[0-9])"
+    found.append(F.regexp_extract_all(text, F.lit(alone), F.lit(0)))
+    return F.filter(F.array_distinct(F.concat(*found)), _valid)
+
+
+def _any(cards: Column) -> Column:
+    """Pattern of all personal data in a text that has these card numbers."""
+    before, after = [], []
+    for kind, pattern in PATTERNS.items():
+        if kind != "card":
+            (after if kind in ("phone", "key") else before).append(pattern)
+    own = F.concat(F.lit("(?<![0-9+])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])|"))
+    own = F.when(F.size(cards) > 0, own).otherwise("")
+    return F.concat(F.lit("|".join(before) + "|"), own, F.lit("|".join(after)))
+
+
 def _card(value: Column, key: str) -> Column:
     """A card number with a valid check digit; other long numbers stay."""
     body = permuted(F.substr(value, F.lit(1), F.length(value) - 1), key)
     rest = _check_sum(F.concat(F.regexp_replace(body, "[^0-9]", ""), F.lit("0"))) % 10
-    valid = _check_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0
-    return F.when(valid, F.concat(body, ((10 - rest) % 10).cast("string"))).otherwise(value)
+    return F.when(_valid(value), F.concat(body, ((10 - rest) % 10).cast("string"))).otherwise(value)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -117,7 +151,7 @@ def _address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``ANY`` has found."""
+    """The pseudonym of one value that one of ``PATTERNS`` fits."""
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}[ .-]", 0)
     at = F.instr(value, "@")
@@ -141,11 +175,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     stays null, with none replaced.
     """
     split = docs.withColumn("__private", F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False)))
-    found = F.when(F.col("__private"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    long_number = F.col("__private") & F.col("text").rlike(PATTERNS["card"])
+    split = split.withColumn("__cards", F.when(long_number, _cards(F.col("text"))).otherwise(F.array().cast("array<string>")))
+    split = split.withColumn("__any", _any(F.col("__cards")))
+    found = F.when(F.col("__private"), F.regexp_extract_all("text", F.col("__any"), F.lit(0)))
     split = split.withColumn("__found", found)
     some = F.col("__private") & (F.size("__found") > 0)
     new = F.transform("__found", lambda value: pseudonym(value, key))
-    split = split.withColumn("__new", F.when(some, new)).withColumn("__between", F.when(some, F.split("text", ANY, -1)))
+    split = split.withColumn("__new", F.when(some, new)).withColumn("__between", F.when(some, F.split("text", F.col("__any"), -1)))
     joined = F.array_join(F.zip_with("__between", "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip(F.col("__found").alias("a"), F.col("__new").alias("b")), lambda p: p["a"] != p["b"]))
     columns = [F.when(some, joined).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"]

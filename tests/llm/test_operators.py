@@ -162,6 +162,20 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_pseudonyms_next_to_other_digits(spark):
+    # Made-up card and telephone numbers.
+    card, phones = "4111 1111 1111 1111", ["555-123-4567", "555-987-6543"]
+    texts = [card, f"{card} 12/27", f"{card} 123", f"12 {card} 12/27 123", f"{card} {phones[0]} {card}", " ".join(phones), *phones]
+    texts += [f"{card} 10.20.30.40", f"{card} 12ab@site.example", "4111 1111 1111 1112 12/27", "3782 822463 10005 1234"]
+    got = by_id(pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    new = [got[k]["text"] for k in range(len(texts))]
+    assert new[0] != card and new[1:4] == [f"{new[0]} 12/27", f"{new[0]} 123", f"12 {new[0]} 12/27 123"]
+    assert new[4] == f"{new[0]} {new[6]} {new[0]}" and new[5] == f"{new[6]} {new[7]}" and new[6] != phones[0]
+    assert new[8].startswith(new[0]) and "10.20.30.40" not in new[8] and new[9].startswith(new[0]) and "12ab" not in new[9]
+    assert new[10] == texts[10] and new[11].endswith(" 1234") and "3782 822463 10005" not in new[11]
+    assert [got[k]["n_replaced"] for k in range(len(texts))] == [1, 1, 1, 1, 3, 2, 1, 1, 2, 2, 0, 1]
+
+
 def test_pseudonyms(spark, empty):
     texts = ["mail jo.doe@site.example, card 4539578763621486, on 2024-02-29", "4539578763621486 or 4539578763621487", None, "10.20.30.40."]
     got = by_id(pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
