@@ -1,9 +1,9 @@
-"""Find mentions of software and content licences with a positional index of rare words.
+"""Find mentions of software and content licences with a positional index of telling words.
 
-The index holds each notice's telling words with their places. Of a file's
-words, only the rarest that occur in notices are looked up. A notice is
-proposed where they stand as far apart as in the notice, and accepted if its
-key phrase stands there too. Everything is built-in SQL functions; only files
+The index holds each notice's telling words with their places. All of a file's
+words that occur in notices are looked up. A notice is proposed where they
+stand as far apart as in the notice, and accepted if its key phrase stands
+there too. How rare the words are only decides the score. Everything is built-in SQL functions; only files
 that contain the stem of "license", which every key phrase has, are split into
 words for it.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # on text with A-Z lower-cased
 STEM = "licens"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-RAREST = 8  # distinct words of a file that are looked up
 
 # Phrases that prove a label by themselves.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -89,12 +88,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     split = files.where("words is not null")
     marks = F.transform("words", lambda w, k: F.when(w.isin(vocabulary), F.struct(w.alias("word"), k.alias("at"))))
     seen = split.select("file", F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("mark")).select("file", "mark.*")
-    per_word = seen.groupBy("file", "word").count().join(F.broadcast(rarity), "word")
-    rarest = per_word.groupBy("file").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("idf", "word")), False), 1, RAREST).alias("top")  # at most the vocabulary
-    )
-    looked_up = seen.join(rarest, "file").where(F.array_contains(F.col("top.word"), F.col("word"))).drop("top")
-    votes = looked_up.join(F.broadcast(index), "word").groupBy(
+    votes = seen.join(F.broadcast(index), "word").groupBy(
         "file", "notice", "label", "key_place", "key_words", (F.col("at") - F.col("place")).alias("start")
     )
     full = index.groupBy("notice").agg(F.sum("idf").alias("weight"))

@@ -162,6 +162,14 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_all_licenses_of_a_file_with_many(spark):
+    names = ["Mozilla Public License", "GNU Lesser General Public License", "3-clause BSD license"]
+    many = f"Subject to the terms of the {names[0]}, version 2.0. Licensed under the {names[1]} version 3. Released under the {names[2]}. "
+    texts = [many + "Licensed under CC BY-SA 4.0."] + ["Licensed under CC BY-SA 4.0."] * 30
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert got[0]["labels"] == "bsd,cc-by-sa,gpl,lgpl,mpl" and got[1]["labels"] == "cc-by-sa" and got[1]["score"] == 1
+
+
 def test_pseudonyms_next_to_other_digits(spark):
     # Made-up card and telephone numbers.
     card, phones = "4111 1111 1111 1111", ["555-123-4567", "555-987-6543"]
