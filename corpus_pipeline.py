@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.language import UNKNOWN, identify, learn
-from ordersmith.llm.mixing import mix_sources, take_mix
+from ordersmith.llm.mixing import take_mix
 from ordersmith.llm.near_documents import drop_near_copies
 from ordersmith.llm.near_lines import drop_repeated_lines
 from ordersmith.llm.packing import pack_documents
@@ -39,7 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents so that each source reaches its target; one that is taken several times gives several rows."""
-    return take_mix(docs, mix_sources(docs))
+    return take_mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

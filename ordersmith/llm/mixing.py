@@ -19,9 +19,10 @@ import random
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.llm.rows import content_hash
 from ordersmith.operators.sequence import dense_sequence
 
 GROUP_ROWS = 512
@@ -139,15 +140,16 @@ def mix_sources(docs: DataFrame, share: float = 1.0, most: float = 3.0, cycle: i
     )
 
 
-def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes its document."""
-    copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("__copies")))
-    return (
-        docs.join(copies.select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies")), F.col("doc_id") == F.col("__id"))
-        .select(*[docs[c] for c in docs.columns], repeated.alias("__copy"))
-        .drop("__copy")
-    )
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix of its sources takes it, whatever its id."""
+    keyed = docs.withColumn("__row", content_hash(docs))
+    mix = mix_sources(keyed.select(F.col("__row").alias("doc_id"), "text", "source"))
+    drawn = mix.groupBy(F.col("doc_id").alias("__row")).agg(F.sum("copies").alias("__copies"), F.count("*").alias("__rows"))
+    # Equal rows share what was drawn for them.
+    place = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    own = F.floor((F.col("__copies") + F.col("__rows") - place) / F.col("__rows")).cast("int")
+    taken = keyed.join(drawn.where("__copies > 0"), "__row").withColumn("__own", own).where("__own > 0")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__own"))).alias("__copy")).drop("__copy")
 
 
 def mixed_documents_query(spark, tables_dir: str) -> DataFrame:

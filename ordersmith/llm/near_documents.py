@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
+from ordersmith.llm.rows import row_key
 from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 
@@ -108,13 +109,15 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each component, the one with the smallest id; documents without words all stay."""
-    linked = link_documents(docs.select("doc_id", "text"), percent)
-    kept = linked.where("doc_id = component_id").select("doc_id").distinct()
-    ranked = docs.join(kept, "doc_id", "left_semi").withColumn(
-        "__copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    )
-    return ranked.where("__copy = 1").select(*docs.columns)
+    """One document of each component, the one with the smallest id; documents without words all stay.
+
+    Each row is a document of its own, also without an id or with a repeated one.
+    """
+    keyed = docs.withColumn("__row", row_key(docs))
+    linked = link_documents(keyed.select(F.col("__row").alias("doc_id"), "text"), percent)
+    kept = linked.where("doc_id = component_id").select(F.col("doc_id").alias("__row"), F.col("n_shingles").alias("__size")).distinct()
+    ranked = keyed.join(kept, "__row").withColumn("__copy", F.row_number().over(Window.partitionBy("__row").orderBy("__row")))
+    return ranked.where("__copy = 1 or __size = 0").select(*docs.columns)
 
 
 def document_links_query(spark, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.rows import row_key
 from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, word_hashes
 
@@ -97,10 +98,12 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that match an earlier one; ``n_chars`` follows the text.
 
     A document all of whose lines are removed goes too; one that had no words stays as it is.
+    Each row is a document of its own, also without an id or with a repeated one; only rows equal in every column are one.
     """
-    report = line_report(docs.select("doc_id", "text"), percent).where("n_repeated > 0")
+    keyed = docs.withColumn("__row", row_key(docs))
+    report = line_report(keyed.select(F.col("__row").alias("doc_id"), "text"), percent).where("n_repeated > 0")
     places = report.select(F.col("doc_id").alias("__id"), F.col("repeated_lines").alias("__places"), (F.col("n_lines") > F.col("n_repeated")).alias("__left"))
-    joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("__id")), "left").where("__left is null or __left")
+    joined = keyed.join(places, F.col("__row") == F.col("__id"), "left").where("__left is null or __left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("__places", place))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     changed = {"text": text, "n_chars": F.when(F.col("__places").isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {"text": text}

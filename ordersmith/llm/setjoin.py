@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ordersmith.llm.words import plain, set_keys, slices
 
@@ -45,8 +46,11 @@ def _each(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[tuple]:
 def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
     """The units of ``docs`` (doc_id, text) as (doc_id, place, node, size), and the rarity of hashed tokens.
 
-    The rarity is the rank of a token's slot in the table of counts.
+    The rarity is the rank of a token's slot in the table of counts. Ids may
+    have any type.
     """
+    id_type = docs.schema["doc_id"].dataType
+    no_id = to_arrow_type(id_type)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -63,7 +67,7 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
             })
         parts = counts.astype(np.uint32).reshape(PARTS, -1)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.nulls(PARTS, pa.int64()),
+            "doc_id": pa.nulls(PARTS, no_id),
             "place": pa.nulls(PARTS, pa.int32()),
             "node": pa.nulls(PARTS, pa.int64()),
             "size": pa.nulls(PARTS, pa.int32()),
@@ -81,7 +85,7 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
             "counts": pa.array([np.minimum(s, 2**32 - 1).astype(np.uint32).tobytes() for s in sums.values()], pa.binary()),
         })
 
-    columns = "doc_id long, place int, node long, size int, part int, counts binary"
+    columns = f"doc_id {id_type.simpleString()}, place int, node long, size int, part int, counts binary"
     both = docs.select("doc_id", "text").mapInArrow(read, columns).checkpoint()
     table = np.zeros((PARTS, (1 << COUNT_BITS) // PARTS), np.uint32)
     summed = both.where("part is not null").select("part", "counts").repartition(PARTS, "part")

@@ -13,7 +13,7 @@ from ordersmith.llm.embeddings import RECALL, SEED, WIDTH, link_vectors, tables_
 from ordersmith.llm.fingerprints import edit_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
 from ordersmith.llm.licenses import scan_licenses
-from ordersmith.llm.mixing import mix_sources
+from ordersmith.llm.mixing import mix_sources, take_mix
 from ordersmith.llm.near_documents import drop_near_copies, link_documents
 from ordersmith.llm.near_lines import drop_repeated_lines, line_report
 from ordersmith.llm.packing import first_fit_decreasing, pack_documents
@@ -69,6 +69,26 @@ def test_mix_reaches_targets(spark, docs, empty):
     assert mix_sources(docs).count() == len(TEXTS) and mix_sources(empty).count() == 0
 
 
+def test_documents_without_an_id_or_with_a_repeated_one_stay(spark):
+    def text(name):
+        return "\n".join(" ".join(f"{name}{line}x{k}" for k in range(8)) for line in range(3))
+
+    shared = text("a").split("\n")[0]
+    rows = [(None, text("a")), (None, text("b")), (7, text("c")), (7, f"{text('d')}\n{shared}"), (7, f"{shared}\n{text('e')}"), (None, None)]
+    docs = spark.createDataFrame([(k, t, "s", len(t or "")) for k, t in rows], "doc_id long, text string, source string, n_chars long")
+    clean = sorted([(k or 0, text(name)) for k, name in zip((None, None, 7, 7, 7), "abcde")] + [(0, "")])
+
+    def content(df):
+        return sorted((r["doc_id"] or 0, r["text"] or "") for r in df.collect())
+
+    lines = drop_repeated_lines(docs).checkpoint()
+    assert content(lines) == clean
+    left = drop_near_copies(lines.union(lines.where("text is not null"))).checkpoint()
+    assert content(left) == clean
+    assert content(take_mix(left)) == clean
+    assert content(take_mix(left.union(left))) == sorted(clean * 2)
+
+
 def test_tokens_and_packing(docs, empty):
     full, fast = Tokenizer.from_str(tokenizer_json()), WordTokenizer(tokenizer_json())
     for text in [t or "" for t in TEXTS] + ["don't SAY <|endoftext|> x\x1cy", "ÉA ́x ΑΣ İ ²½"]:
