@@ -14,7 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.operators.checks import enforce
 from ordersmith.operators.sequence import sequence_within_groups
+from ordersmith.session import prepare
 from ordersmith.sources.api_pages import (
     MAX_ATTEMPTS,
     REQUIRED_KEYS,
@@ -25,10 +27,13 @@ from ordersmith.sources.api_pages import (
     unique_responses,
     with_records,
 )
-from ordersmith.sources.tables import read_table
+from ordersmith.sources.tables import latest_snapshot, read_table
+from ordersmith.sources.typed_records import typed_records, unreadable_values
 
 # Resources are ingested in this order; the first failing one stops the run.
 INGEST_ORDER = ("carts", "users", "products")
+# Columns of the stored raw snapshots; the last two are folders.
+RAW_SCHEMA = "record_pos bigint, id bigint, record string, extracted_at timestamp, resource string, snapshot_ts timestamp"
 
 
 class IngestError(RuntimeError):
@@ -114,10 +119,11 @@ def _run_pages(pages: DataFrame, run_id: int) -> DataFrame:
     return pages.filter(F.col("run_id") == F.lit(run_id))
 
 
-def resource_failures(pages: DataFrame, run_id: int) -> dict[str, str | None]:
-    """Why each resource of the run fails validation (None when it passes).
+def resource_failures(pages: DataFrame, run_id: int, resources: tuple[str, ...] = INGEST_ORDER) -> dict[str, str | None]:
+    """Why each of the resources of the run fails validation (None when it passes).
 
     One small action per check family; every check is an aggregate per resource."""
+    pages = pages.filter(F.col("resource").isin(*resources))
     run = unique_responses(_run_pages(pages, run_id))
     answered = run.filter(F.col("status") == 200).select("resource", "skip").distinct()
     unanswered = run.select("resource", "skip").distinct().join(answered, ["resource", "skip"], "left_anti")
@@ -139,7 +145,7 @@ def resource_failures(pages: DataFrame, run_id: int) -> dict[str, str | None]:
     reasons = {r["resource"]: r["why"] for r in found}
     counts = {r["resource"]: r["count"] for r in counted.collect()}
     out = {}
-    for resource in INGEST_ORDER:
+    for resource in resources:
         if resource in reasons:
             out[resource] = reasons[resource]
         elif counts.get(resource, 0) == 0:
@@ -159,7 +165,7 @@ def latest_run(pages: DataFrame) -> int:
 def passing_resources(failures: dict[str, str | None]) -> list[str]:
     """Resources up to (not including) the first failing one, in ingest order."""
     passing = []
-    for resource in INGEST_ORDER:
+    for resource in failures:
         if failures[resource] is not None:
             break
         passing.append(resource)
@@ -196,45 +202,66 @@ def ingest_raw(pages: DataFrame, run_id: int | None = None) -> tuple[DataFrame,
     return ingest_records(pages, run_id, passing), failures
 
 
-def write_raw_snapshots(records: DataFrame, out_root: str, extracted_at: _dt.datetime | None = None) -> DataFrame:
+def endpoints(pages: DataFrame) -> dict[str, str]:
+    """The full address of each resource's collection, without the query of its pages."""
+    addresses = pages.groupBy("resource").agg(F.min(F.split("url", r"\?")[0]).alias("address"))
+    return {r["resource"]: r["address"] for r in addresses.collect()}
+
+
+def write_raw_snapshots(records: DataFrame, out_root: str, addresses: dict[str, str]) -> DataFrame:
     """Append each resource's records as a new ``snapshot_ts`` partition of
-    ``<out_root>/raw`` and a manifest row per resource; earlier snapshots stay.
+    ``<out_root>/raw`` and a manifest row per resource, with the address it came
+    from; earlier snapshots stay, those of the same crawl included.
     Returns the manifest rows."""
-    stamp = extracted_at or _dt.datetime.now(_dt.timezone.utc)
+    stamp = _dt.datetime.now(_dt.timezone.utc)
     location = f"{out_root.rstrip('/')}/raw"
     staged = records.withColumn("snapshot_ts", F.lit(stamp).cast("timestamp"))
-    counts = staged.groupBy("resource", "snapshot_ts", "extracted_at").agg(F.count(F.lit(1)).alias("record_count"))
     staged.write.mode("append").partitionBy("resource", "snapshot_ts").parquet(location)
-    manifest = counts.select(
+    written = records.sparkSession.read.schema(RAW_SCHEMA).parquet(location).filter(F.col("snapshot_ts") == F.lit(stamp))
+    named = F.create_map(*[F.lit(x) for pair in addresses.items() for x in pair])
+    manifest = written.groupBy("resource", "extracted_at").agg(F.count(F.lit(1)).alias("record_count")).select(
         "resource",
-        F.concat(F.lit("/"), F.col("resource")).alias("endpoint"),
+        named[F.col("resource")].alias("endpoint"),
         "record_count",
         "extracted_at",
-        "snapshot_ts",
+        F.lit(stamp).cast("timestamp").alias("snapshot_ts"),
         F.lit(location).alias("location"),
     )
-    manifest.write.mode("append").parquet(f"{out_root.rstrip('/')}/manifests/raw")
+    manifest.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/manifests/raw")
     return manifest
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, out_root: str, run_id: int | None = None) -> DataFrame:
-    """Rebuild one crawl run's resources from the response log and write every
-    resource before the first failing one as a new raw snapshot with manifest
-    rows; then raise if a resource failed. Returns the manifest rows."""
-    pages = read_table(spark, tables_dir, "api_pages")
+def read_raw_snapshot(spark: SparkSession, out_root: str, resource: str) -> DataFrame:
+    """The newest written snapshot of a resource as its typed table; fails if an id,
+    a quantity or a price in it is no number."""
+    prepare(spark)
+    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{out_root.rstrip('/')}/raw").filter(F.col("resource") == resource)
+    typed = typed_records(latest_snapshot(stored), resource)
+    enforce(unreadable_values(typed), f"unreadable values in {resource}")
+    return typed.drop("unreadable")
+
+
+def ingest_run(pages: DataFrame, out_root: str, run_id: int | None = None, resources: tuple[str, ...] = INGEST_ORDER) -> DataFrame:
+    """Rebuild the resources of one crawl run (default: the latest) from the response
+    log and write each one before the first that fails as a new raw snapshot with a
+    manifest row; then raise if one failed. Returns the manifest rows."""
     run = latest_run(pages) if run_id is None else run_id
-    records, failures = ingest_raw(pages, run)
+    failures = resource_failures(pages, run, resources)
+    passing = passing_resources(failures)
     manifest = None
-    if passing_resources(failures):
-        started = records.select(F.max("extracted_at")).first()[0]
-        manifest = write_raw_snapshots(records, out_root, started)
-    failed = [(r, why) for r, why in failures.items() if why is not None]
-    if failed:
-        resource, why = next((r, failures[r]) for r in INGEST_ORDER if failures[r] is not None)
-        raise IngestError(f"run {run}: {resource} failed: {why}")
+    if passing:
+        manifest = write_raw_snapshots(ingest_records(pages, run, passing), out_root, endpoints(_run_pages(pages, run)))
+    for resource, why in failures.items():
+        if why is not None:
+            raise IngestError(f"run {run}: {resource} failed: {why}")
     return manifest
 
 
+def run_ingest(spark: SparkSession, tables_dir: str, out_root: str, run_id: int | None = None) -> DataFrame:
+    """Ingest one crawl run of the response log in ``tables_dir``."""
+    return ingest_run(read_table(spark, tables_dir, "api_pages"), out_root, run_id)
+
+
 # Entry points over a folder of tables.
 
 
@@ -277,7 +304,6 @@ def extract_resource(spark: SparkSession, resource: str, options: dict, out_root
     so the checks and the write do not fetch the API again."""
     import uuid
 
-    from ordersmith.operators.checks import enforce
     from ordersmith.sources import rest_api
 
     if resource not in REQUIRED_KEYS:
@@ -299,7 +325,8 @@ def extract_resource(spark: SparkSession, resource: str, options: dict, out_root
         "record",
         F.lit(started).cast("timestamp").alias("extracted_at"),
     )
-    return write_raw_snapshots(rows, out_root, started)
+    address = "/".join(part.strip("/") for part in (options.get("base_url", ""), resource) if part)
+    return write_raw_snapshots(rows, out_root, {resource: address})
 
 
 def extract_all(spark: SparkSession, options: dict, out_root: str) -> list:

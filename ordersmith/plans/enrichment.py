@@ -11,6 +11,8 @@ sums (``operators.sequence``), so no window holds a whole cart or owner.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from ordersmith.functions import (
 )
 from ordersmith.operators.checks import enforce_all
 from ordersmith.operators.sequence import dense_sequence, sequence_within_groups
+from ordersmith.plans.crawl import read_raw_snapshot
 from ordersmith.plans.quality import enrichment_gates
+from ordersmith.sources.exports import append_order_dataset, as_order_documents
 from ordersmith.sources.tables import read_latest
 
 def order_headers(carts: DataFrame) -> DataFrame:
@@ -296,28 +300,29 @@ def export_orders_json_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_as_json(enriched_orders_query(spark, tables_dir))
 
 
-def write_enriched_dataset(spark: SparkSession, tables_dir: str, interim_root: str) -> dict:
-    """Run the enrichment on the latest raw snapshots and append the documents as a
-    new ``enriched`` dataset, with a manifest row naming the source snapshots."""
-    import datetime as _dt
-
-    from ordersmith.sources.exports import append_order_dataset, as_order_documents
-
-    carts, users, products = latest_raw(spark, tables_dir)
-    docs = gated_enriched_orders(carts, users, products)
+def append_enriched_dataset(docs: DataFrame, snapshots: dict[str, DataFrame], interim_root: str) -> dict:
+    """Append enriched documents as a new ``enriched`` dataset, with a manifest row
+    naming the snapshots they were built from; returns that row."""
     generated = _dt.datetime.now(_dt.timezone.utc)
-    sources = {
-        name: df.select(F.max("snapshot_ts")).first()[0].isoformat()
-        for name, df in (("carts", carts), ("users", users), ("products", products))
-    }
-    stored = as_order_documents(docs, "enriched", generated, "order_sequence")
-    return append_order_dataset(stored, interim_root, {
+    sources = {name: df.select(F.max("snapshot_ts")).first()[0].isoformat() for name, df in snapshots.items()}
+    return append_order_dataset(as_order_documents(docs, "enriched", generated, "order_sequence"), interim_root, {
         "dataset": "enriched",
         "generated_at": generated,
         "source_snapshots": ",".join(f"{k}={v}" for k, v in sorted(sources.items())),
     })
 
 
+def write_enriched_dataset(spark: SparkSession, tables_dir: str, interim_root: str, raw_root: str | None = None) -> dict:
+    """Run the enrichment on the latest raw snapshots and store its documents. The
+    snapshots are the raw tables, or those that an ingest wrote under ``raw_root``."""
+    if raw_root is None:
+        carts, users, products = latest_raw(spark, tables_dir)
+    else:
+        carts, users, products = (read_raw_snapshot(spark, raw_root, t) for t in ("carts", "users", "products"))
+    docs = gated_enriched_orders(carts, users, products)
+    return append_enriched_dataset(docs, {"carts": carts, "users": users, "products": products}, interim_root)
+
+
 # The same results stated in SQL over the tables, for checking. H(...) is the
 # first 8 hex digits of md5 of the parts joined by '|', read as an integer.
 def _hash_sql(*parts: str) -> str:

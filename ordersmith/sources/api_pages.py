@@ -45,7 +45,13 @@ def parsed_records(pages: DataFrame) -> Column:
     pick = None
     for r in RESOURCES:
         pick = (F.when(F.col("resource") == r, body[r]) if pick is None else pick.when(F.col("resource") == r, body[r]))
-    return pick
+    # Objects come as their own JSON text, but texts lose their quotes and nulls become SQL nulls.
+    plain = F.coalesce(F.forall(pick, lambda r: r.startswith("{")), F.lit(False)) & ~F.col("body").contains('"{')
+    variants = F.expr("try_variant_get(try_parse_json(body), concat('$.', resource), 'array<variant>')")
+    exact = F.zip_with(
+        pick, variants, lambda r, v: F.when(r.isNull(), "null").when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(r)
+    )
+    return F.when(pick.isNull() | plain, pick).otherwise(exact)
 
 
 def reported_total(pages: DataFrame) -> Column:
