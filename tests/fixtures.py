@@ -1,7 +1,8 @@
-"""Small hand-built inputs shaped like the raw and interim tables.
+"""A small made-up shop in the shape of the raw and interim tables.
 
-People, places and goods are invented for these tests. Ids, amounts and dates
-are those for which the expected results are known.
+Its orders hold what real ones do: a product listed twice, a time with an
+offset, values that only the catalogue has. The tests state the expected
+results, worked out by hand from the rules of each job.
 """
 
 from __future__ import annotations
@@ -28,61 +29,64 @@ DOCS_SCHEMA = (
     "net_amount double, dataset string, generated_at timestamp, record_pos bigint"
 )
 
-SNAP = dt.datetime(2026, 4, 1, 2, 0)
-GENERATED = dt.datetime(2026, 3, 20, 4, 0)
+SNAP = dt.datetime(2026, 3, 30, 5, 15)
+GENERATED = dt.datetime(2026, 3, 31, 23, 0)
 
 
 def doc(order_id, ts, customer, lines, shipping, pos, dataset="synthetic", generated=GENERATED):
-    """An order document; ``customer`` is (id, name, email, city, signup)."""
+    """An order document; ``customer`` is (id, name, email, city, signup), a line
+    (product, title, category, price, quantity, discount %)."""
     return (
-        order_id, ts, customer,
-        [(pid, title, cat, price, qty, disc) for pid, title, cat, price, qty, disc in lines],
-        ("card", "paid", "TXN-00000001"), shipping, None, None, None, None, dataset, generated, pos,
+        order_id, ts, customer, lines, ("paypal", "paid", "TXN-00000000"), shipping, None, None, None, None, dataset, generated, pos,
     )
 
 
-NURIA = (10, "Nuria Feld", "nuria@example.com", "Oslo", "2025-02-01")
-TOBIN = (11, "Tobin Marsk", "tobin@example.com", "Porto", "2025-01-15")
-
-# Three orders of two customers with their shipping as stored.
-FIXTURE_A_DOCS = [
-    doc(1001, "2025-04-01T10:30:00Z", NURIA,
-        [(1, "Lamp", "household", 100.0, 1, 10.0), (2, "Kettle", "household", 30.0, 2, 5.0)], 6.99, 0),
-    doc(1002, "2025-04-02T18:15:00Z", NURIA, [(3, "Sketch pad", "paper goods", 20.0, 2, 0.0)], 7.93, 1),
-    doc(1003, "2025-04-03T09:00:00Z", TOBIN, [(4, "Toaster", "household", 50.0, 1, 20.0)], 5.00, 2),
-]
-
-
 def cart(cid, user, lines, pos, snap=SNAP):
-    """A cart row; lines are (id, title, price, quantity, total, discount %, discounted total)."""
+    """A cart row; lines are (product, title, price, quantity, total, discount %, discounted total)."""
     return (cid, user, lines, snap, pos)
 
 
 def user(uid, first, last, email, city, pos, snap=SNAP):
-    return (uid, first, last, email, f"user{uid}", (None, city, None), snap, pos)
+    return (uid, first, last, email, f"login-{uid}", (None, city, None), snap, pos)
 
 
 def product(pid, title, category, price, discount, pos, snap=SNAP):
     return (pid, title, category, price, discount, snap, pos)
 
 
-# Two carts of user 10, each with one product from a two-item catalogue.
-FIXTURE_B_CARTS = [
-    cart(1, 10, [(100, "Lamp", 100.0, 2, 200.0, 10.0, 180.0)], 0),
-    cart(2, 10, [(101, "Kettle", 25.0, 1, 25.0, 0.0, 25.0)], 1),
-]
-FIXTURE_B_USERS = [user(10, "Nuria", "Feld", "NURIA@example.com", "Oslo", 0)]
-FIXTURE_B_PRODUCTS = [
-    product(100, "Lamp", "household", 100.0, None, 0),
-    product(101, "Kettle", "kitchen", 25.0, None, 1),
+IRENE = (71, "Irene Vask", "irene@mail.test", "Ghent", "2025-11-04")
+BOYD = (72, "Boyd van Dorn", "boyd@shop.test", None, "2024-12-25")
+SUMI = (73, "Sumi Arai", "sumi@mail.test", "Turku", "2026-01-31")
+
+ORDERS = [
+    doc(501, "2026-01-15T21:05:00Z", IRENE, [
+        (31, "Garden hose", "outdoor", 24.50, 3, 20.0),
+        (32, "Work gloves", "clothing", 8.25, 4, 0.0),
+        (31, "Garden hose", "outdoor", 24.50, 1, 0.0),
+    ], 4.40, 0),
+    doc(502, "2026-02-01T00:30:00+02:00", BOYD, [(33, "Desk fan", "home", 39.99, 1, 12.5)], 0.0, 1),
+    doc(503, "2026-03-08T06:00:00Z", IRENE, [
+        (34, "Tea set", "home", 60.00, 1, 50.0),
+        (35, "Rain coat", "clothing", 30.00, 1, 0.0),
+    ], 5.10, 2),
+    doc(504, "2026-03-09T12:00:00Z", SUMI, [(32, "Work gloves", "clothing", 8.25, 2, 10.0)], 5.15, 3),
 ]
 
-# Like B, but cart 2 belongs to user 11 with a 5% discount.
-FIXTURE_C_CARTS = [
-    cart(1, 10, [(100, "Lamp", 100.0, 2, 200.0, 10.0, 180.0)], 0),
-    cart(2, 11, [(101, "Kettle", 25.0, 1, 25.0, 5.0, 23.75)], 1),
+CATALOGUE = [
+    product(31, "Garden hose", "outdoor", 24.50, 20.0, 0),
+    product(32, "Work gloves", "clothing", 8.25, None, 1),
+    product(33, "Desk fan", "home", 41.00, 3.0, 2),
+    product(34, "Tea set", "home", 60.00, None, 3),
+]
+USERS = [
+    user(71, "Irene", "Vask", "IRENE@mail.test", "Ghent", 0),
+    user(72, " Boyd ", "van  Dorn", None, None, 1),
 ]
-FIXTURE_C_USERS = [
-    user(10, "Nuria", "Feld", "nuria@example.com", "Oslo", 0),
-    user(11, "Tobin", "Marsk", "tobin@example.com", "Porto", 1),
+CARTS = [
+    cart(21, 72, [(33, None, 39.99, 1, None, 12.5, None)], 0),
+    cart(22, 71, [
+        (31, "Garden hose (green)", None, 3, 73.50, None, 58.80),
+        (32, "Work gloves", 8.25, 4, None, None, None),
+    ], 1),
+    cart(23, 71, [(34, "Tea set", 160.00, 2, 320.00, 5.0, 304.00)], 2),
 ]

@@ -43,7 +43,7 @@ def test_cart_gates_find_each_dirty_row(spark):
 
 def test_document_cast_violations(spark):
     bad = [
-        fx.doc(1, "N/A", fx.NURIA, [(1, "x", "k", 1.0, 1, 0.0)], 1.0, 0),
+        fx.doc(1, "N/A", fx.IRENE, [(1, "x", "k", 1.0, 1, 0.0)], 1.0, 0),
         fx.doc(2, "2025-01-01T00:00:00+05:30", (11, "L", "l@x", None, "2025-13-01"), [(1, "x", "k", 1.0, None, 0.0)], 1.0, 1),
         fx.doc(3, "2025-01-01T00:00:00Z", (None, "L", "l@x", None, None), [(1, "x", "k", None, 1, None)], None, 2),
     ]
@@ -60,25 +60,25 @@ def test_document_cast_violations(spark):
 
 def test_join_conflicts_orphans_and_duplicates(spark):
     carts = spark.createDataFrame([
-        fx.cart(1, 10, [(100, None, None, 1, None, None, None)], 0),
-        fx.cart(1, 11, [(999, None, None, 1, None, None, None)], 1),
-        fx.cart(2, 77, [(101, None, None, 1, None, None, None)], 2),
-        fx.cart(2, 77, [(101, None, None, 1, None, None, None)], 3),
+        fx.cart(1, 71, [(31, None, None, 1, None, None, None)], 0),
+        fx.cart(1, 72, [(999, None, None, 1, None, None, None)], 1),
+        fx.cart(2, 77, [(32, None, None, 1, None, None, None)], 2),
+        fx.cart(2, 77, [(32, None, None, 1, None, None, None)], 3),
     ], fx.CARTS_SCHEMA)
-    users = spark.createDataFrame(fx.FIXTURE_C_USERS + [fx.user(10, "A", "B", None, None, 2)], fx.USERS_SCHEMA)
+    users = spark.createDataFrame(fx.USERS + [fx.user(71, "A", "B", None, None, 2)], fx.USERS_SCHEMA)
     products = spark.createDataFrame(
-        fx.FIXTURE_B_PRODUCTS + [fx.product(101, "Kettle", None, 25.0, None, 2)], fx.PRODUCTS_SCHEMA)
+        fx.CATALOGUE + [fx.product(32, "Kettle", None, 25.0, None, 2)], fx.PRODUCTS_SCHEMA)
     conflicts = {(r["table_name"], r["id"], r["rows"], r["owners"]) for r in Q.join_key_conflicts(users, products, carts).collect()}
-    assert conflicts == {("users", 10, 2, None), ("products", 101, 2, None), ("carts", 1, 2, 2)}
+    assert conflicts == {("users", 71, 2, None), ("products", 32, 2, None), ("carts", 1, 2, 2)}
     assert {r["customer_id"] for r in Q.orphan_customers(carts, users).collect()} == {77}
-    # Product 101 has one row with a category in this catalogue; 999 is missing.
+    # Product 32 has one row with a category in this catalogue; 999 is missing.
     assert {(r["product_id"], r["reason"]) for r in Q.orphan_products(carts, products).collect()} == {(999, "missing")}
-    only_null = spark.createDataFrame([fx.product(101, "H", None, 25.0, None, 0)], fx.PRODUCTS_SCHEMA)
+    only_null = spark.createDataFrame([fx.product(32, "H", None, 25.0, None, 0)], fx.PRODUCTS_SCHEMA)
     assert {(r["product_id"], r["reason"]) for r in Q.orphan_products(carts, only_null).collect()} == {
-        (999, "missing"), (101, "null_category"), (100, "missing")}
-    docs = spark.createDataFrame([fx.doc(9, "x", fx.NURIA, [], 1.0, 0), fx.doc(9, "x", fx.NURIA, [], 1.0, 1)], fx.DOCS_SCHEMA)
+        (999, "missing"), (32, "null_category"), (31, "missing")}
+    docs = spark.createDataFrame([fx.doc(9, "x", fx.IRENE, [], 1.0, 0), fx.doc(9, "x", fx.IRENE, [], 1.0, 1)], fx.DOCS_SCHEMA)
     dups = {(r["table_name"], r["id"], r["occurrences"]) for r in Q.duplicate_record_ids(products, users, carts, docs).collect()}
-    assert dups == {("products", 101, 2), ("users", 10, 2), ("carts", 1, 2), ("carts", 2, 2), ("order_docs", 9, 2)}
+    assert dups == {("products", 32, 2), ("users", 71, 2), ("carts", 1, 2), ("carts", 2, 2), ("order_docs", 9, 2)}
 
 
 def test_enforce_raises_with_a_sample(spark):
