@@ -30,6 +30,17 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _ranged(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+    """Rows dealt by ranges of the ordering columns and numbered in order: ``__part``, and ``__mid`` within it."""
+    return (
+        df.repartitionByRange(_partitions(df, partitions), *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__mid", _PART_BITS))
+        .checkpoint(eager=True)
+    )
+
+
 def prefix_sums(
     df: DataFrame,
     order_cols: list[str],
@@ -41,14 +52,7 @@ def prefix_sums(
     ``order_cols`` order (exclusive prefix sum). With no weight each row counts 1,
     which gives a 0-based dense sequence."""
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    ranged = (
-        df.withColumn("__w", F.coalesce(w, F.lit(0).cast("long")))
-        .repartitionByRange(_partitions(df, partitions), *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__mid", _PART_BITS))
-        .checkpoint(eager=True)
-    )
+    ranged = _ranged(df.withColumn("__w", F.coalesce(w, F.lit(0).cast("long"))), order_cols, partitions)
     if weight is None:
         index = F.col("__mid") - F.shiftleft(F.col("__part"), _PART_BITS)
         local = ranged.withColumn("__run", index + F.lit(1))
@@ -91,3 +95,16 @@ def sequence_within_groups(
         .withColumn(name, F.col("__global") - F.col("__start"))
         .drop("__global", "__start")
     )
+
+
+def carry_forward(df: DataFrame, order_cols: list[str], columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Fill nulls of ``columns`` with the last value before them in ``order_cols``
+    order, each column by itself; what stands before the first value stays null."""
+    ranged = _ranged(df, order_cols, partitions)
+    so_far = Window.partitionBy("__part").orderBy("__mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = ranged.groupBy("__part").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("__mid"))).alias(c) for c in columns])
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("__part", *[F.last(c, ignorenulls=True).over(before).alias(f"__before_{c}") for c in columns])
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.col(f"__before_{c}")) for c in columns}
+    joined = ranged.join(F.broadcast(carried), "__part")
+    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])

@@ -49,15 +49,19 @@ def order_headers(carts: DataFrame) -> DataFrame:
     )
 
 
-def customer_dimension(users: DataFrame) -> DataFrame:
-    """Cleaned name, lower-case e-mail and optional city per user row."""
-    return users.select(
-        "record_pos",
+def profile_columns() -> list[F.Column]:
+    """Cleaned name, lower-case e-mail and optional city of a user row."""
+    return [
         F.col("id").alias("customer_id"),
         collapse_whitespace(F.col("firstName"), F.col("lastName")).alias("name"),
         lower_email(F.col("email")).alias("email"),
         F.col("address.city").alias("city"),
-    )
+    ]
+
+
+def customer_dimension(users: DataFrame) -> DataFrame:
+    """The customer profile of every user row."""
+    return users.select("record_pos", *profile_columns())
 
 
 def product_dimension(products: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "products", "users", "carts", "order_docs", "api_pages", "warehouse_customers", "warehouse_orders",
+    "products", "users", "carts", "order_docs", "api_pages", "warehouse_customers", "warehouse_orders", "snapshot_manifest", "warehouse_versions",
     "part", "customer", "nation", "orders", "lineitem",
 )
 
