@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, slices
 
 UNKNOWN = "und"
@@ -103,11 +104,11 @@ def learn(docs: DataFrame, sample: int = 200) -> Model | None:
     Only documents with an id and a label that are not held out can be drawn;
     the draw depends on their ids. None if there is no such document.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = known.groupBy(F.col("lang").alias("named")).count()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    counts = F.broadcast(known.groupBy(F.col("lang").alias("named")).count())  # a row per language
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))  # texts tell rows with equal ids apart
     drawn = (
-        known.select("doc_id", "text", "lang", place.alias("place"))
+        known.select("text", "lang", place.alias("place"))
         .join(counts, F.col("lang") == F.col("named"))
         .where((F.col("place") * F.col("count") < sample * (1 << 30)) & F.col("text").rlike(r"\p{L}"))
         .select("place", "text", "lang")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,10 +90,10 @@ def flight(chances: list[float], sizes: list[int], land: bool, seed: int) -> lis
 
 
 def _fly(land: bool):
-    def group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "mark"], kind="stable")  # large documents land together
-        rows["chance"] = flight(rows["chance"].tolist(), rows["size"].tolist(), land, int(rows["mark"].iloc[0]))
-        return rows
+    def group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("size", "ascending"), ("mark", "ascending")])  # large documents land together
+        flown = flight(rows["chance"].to_pylist(), rows["size"].to_pylist(), land, rows["mark"][0].as_py())
+        return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(flown, pa.float64()))
 
     return group
 
@@ -104,10 +104,10 @@ def mix_sources(docs: DataFrame, share: float = 1.0, most: float = 3.0, cycle: i
     Returns doc_id, source, size (words), source_size, target, copies and
     taken = copies * size, a row for each input row. A null text has size 0, a
     null source is a source of its own, and repeated rows are drawn one by one.
-    The draw depends on ids, sizes and ``seed`` alone, not on the partitioning.
+    The draw depends on ids, texts and ``seed`` alone, not on the partitioning.
     """
     size = F.coalesce(F.expr(f"regexp_count(text, '{WORD}')"), F.lit(0)).cast("long")
-    sizes = docs.select("doc_id", "source", size.alias("size")).checkpoint()
+    sizes = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("row")).checkpoint()
     targets = source_targets(sizes, share, most, cycle).checkpoint()
     largest = targets.agg(F.max("n_docs")).first()[0] or 0
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -122,9 +122,9 @@ def mix_sources(docs: DataFrame, share: float = 1.0, most: float = 3.0, cycle: i
     decided = None
     while True:
         last = largest <= GROUP_ROWS
-        key = F.xxhash64("doc_id", "size", F.lit(seed), F.lit(largest))
+        key = F.xxhash64("row", F.lit(seed), F.lit(largest))
         dealt = rows.withColumn("mark", key).withColumn("part", F.pmod("mark", "groups"))
-        flown = dealt.groupBy("source", "part").applyInPandas(_fly(last), dealt.schema).drop("mark", "part")
+        flown = dealt.groupBy("source", "part").applyInArrow(_fly(last), dealt.schema).drop("mark", "part")
         if last:
             break
         flown = flown.checkpoint()

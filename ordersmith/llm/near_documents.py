@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
 from ordersmith.llm.rows import row_key
-from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
+from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 
 CENTRES = 16  # sets of a list that others are paired with at once
@@ -40,11 +40,12 @@ def document_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def largest_small(percent: int) -> int:
     """The largest set size at which pairs of shingles cost no more than scanning single ones."""
     size = 1
-    while True:
+    while percent < 100:
         single = size + 1 - -(-percent * (size + 1) // 100) + 1
         if single * (single + 1) // 2 > SCAN_COST * single:
             return size
         size += 1
+    return 0
 
 
 def heavy_light_keys(rarity: np.ndarray, percent: int):
@@ -78,7 +79,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     ``keys(rarity, percent)`` gives the function that chooses what to index of each set.
     """
     units, rarity = profile(docs, document_shingles)
-    lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), 4))
+    lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), least_matching(percent)))
     found = candidates(lists, percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
     # One link is enough to join a component, so each document is first compared with one candidate.

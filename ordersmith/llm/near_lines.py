@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.llm.rows import row_key
-from ordersmith.llm.setjoin import candidates, further_pairs, postings, prefix, profile, sorted_lists, verify
+from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, word_hashes
 
 
@@ -66,8 +66,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def keys(tokens: np.ndarray, first: np.ndarray):
         return prefix(tokens, first, rarity, percent)
 
-    # Sets of up to three words can only match equal ones, which are one node already.
-    found = candidates(sorted_lists(postings(docs, line_words, keys, 4)), percent, CENTRES).checkpoint()
+    # Smaller sets can only match equal ones, which are one node already.
+    found = candidates(sorted_lists(postings(docs, line_words, keys, least_matching(percent))), percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct()
     ordered = _ordered(pairs, classes).checkpoint()
     later = _matched(docs, ordered, percent)
@@ -85,13 +85,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return units.join(marked, "node").select("doc_id", "place", again.alias("repeated"))
 
 
-def line_report(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Per document: n_lines with words, n_repeated, and the places of its repeated lines."""
-    lines = repeated_lines(docs, percent).groupBy("doc_id").agg(
+def _counted(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("doc_id").agg(
         F.countDistinct("place").alias("n_lines"),
         F.sort_array(F.collect_set(F.when(F.col("repeated"), F.col("place")))).alias("repeated_lines"),
-    )
-    return lines.select("doc_id", "n_lines", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")
+    ).select("doc_id", "n_lines", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")
+
+
+def line_report(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Per id: n_lines with words, n_repeated, and the places of its repeated lines; zeros if it has no words."""
+    every = docs.select("doc_id", F.lit(None).cast("int").alias("place"), F.lit(False).alias("repeated"))
+    return _counted(repeated_lines(docs, percent).union(every))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -101,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Each row is a document of its own, also without an id or with a repeated one; only rows equal in every column are one.
     """
     keyed = docs.withColumn("__row", row_key(docs))
-    report = line_report(keyed.select(F.col("__row").alias("doc_id"), "text"), percent).where("n_repeated > 0")
+    report = _counted(repeated_lines(keyed.select(F.col("__row").alias("doc_id"), "text"), percent)).where("n_repeated > 0")
     places = report.select(F.col("doc_id").alias("__id"), F.col("repeated_lines").alias("__places"), (F.col("n_lines") > F.col("n_repeated")).alias("__left"))
     joined = keyed.join(places, F.col("__row") == F.col("__id"), "left").where("__left is null or __left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("__places", place))

@@ -12,11 +12,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.tokens import shared_tokenizer, tokenizer_json
 
 GROUP_DOCS = 1024
@@ -62,7 +62,7 @@ def cut_documents(docs: DataFrame, capacity: int, end_id: int, tokenizer: str |
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
 def pack_documents(
@@ -77,15 +77,20 @@ def pack_documents(
     """
     groups = -(-docs.count() // GROUP_DOCS) or 1
     pieces = cut_documents(docs, capacity, end_id, tokenizer)
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)))
-
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start", "ids_crc32"], kind="stable")
-        places = first_fit_decreasing(group["length"].tolist(), capacity)
-        base = int(group["part"].iloc[0]) << 32
-        return group.drop(columns="part").assign(sequence_id=[base + b for b, _ in places], offset=[o for _, o in places])
-
-    return dealt.groupBy("part").applyInPandas(pack, PIECES + ", sequence_id long, offset long")
+    # Contents spread pieces without an id, or with one that many share, over the groups.
+    part = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.lit(seed)), F.lit(groups))
+
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", "start", "ids_crc32")])
+        places = first_fit_decreasing(group["length"].to_pylist(), capacity)
+        base = group["part"][0].as_py() << 32
+        columns = {"sequence_id": [base + b for b, _ in places], "offset": [o for _, o in places]}
+        group = group.drop_columns("part")
+        for name, values in columns.items():
+            group = group.append_column(name, pa.array(values, pa.int64()))
+        return group
+
+    return pieces.withColumn("part", part).groupBy("part").applyInArrow(pack, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents_query(spark, tables_dir: str) -> DataFrame:

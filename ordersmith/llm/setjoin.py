@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, set_keys, slices
 
 COUNT_BITS = 20  # size of the table of token counts
@@ -36,6 +37,16 @@ REMEMBERED = 200_000  # nodes of which a task remembers that it has sent them
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
+def least_matching(percent: int) -> int:
+    """The size from which a set can reach ``percent`` with a different one; at it, that one has one token more.
+
+    Sets that match share more than half of their tokens, so ``percent`` is above 50.
+    """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
+    return -(-percent // (100 - percent)) if percent < 100 else 2**31 - 1
+
+
 def _each(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[tuple]:
     for batch in batches:
         texts = plain(batch.column(1))
@@ -86,7 +97,7 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
         })
 
     columns = f"doc_id {id_type.simpleString()}, place int, node long, size int, part int, counts binary"
-    both = docs.select("doc_id", "text").mapInArrow(read, columns).checkpoint()
+    both = in_small_batches(docs).select("doc_id", "text").mapInArrow(read, columns).checkpoint()
     table = np.zeros((PARTS, (1 << COUNT_BITS) // PARTS), np.uint32)
     summed = both.where("part is not null").select("part", "counts").repartition(PARTS, "part")
     for part, counts in summed.mapInArrow(add, "part int, counts binary").collect():
