@@ -22,28 +22,41 @@ from ordersmith.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; fill missing labels with the predicted language."""
-    found = identify(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents whose language can't be told; fill missing labels with the predicted language.
+
+    Texts that are null, empty or without a letter go. Repeated rows and ids are judged one by one."""
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    found = identify(rows, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
+    label = F.coalesce("row.lang", "lang_pred")
+    return found.select(*[(label if c == "lang" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of the corpus, and documents made of nothing else."""
+    """Remove lines that repeat an earlier line of the corpus, and documents made of nothing else.
+
+    Of equal lines the first by id and place stays. Rows equal in every column are one
+    document here. Null and empty texts have no lines and stay."""
     return drop_repeated_lines(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the smallest id, a missing id first.
+
+    Of rows equal in every column one stays. Null and empty texts are copies of nothing and stay."""
     return drop_near_copies(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents so that each source reaches its target; one that is taken several times gives several rows."""
+    """Take documents so that each source reaches its target; one that is taken several times gives several rows.
+
+    A missing source is a source of its own. Documents without words may go or stay, whatever the targets."""
     return take_mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 4096 tokens: one row per piece."""
+    """Pack the documents into sequences of at most 4096 tokens: one row per piece.
+
+    Null and empty texts are an end token alone. Repeated rows are packed each for itself."""
     return pack_documents(docs)
 
 
