@@ -1,4 +1,4 @@
-"""Snapshot files in the envelope format, and conforming loosely typed input.
+"""Snapshot files in the envelope format, and checks for required columns.
 
 An envelope is one JSON document ``{"resource": ..., "record_count": n,
 "records": [...], ...}``. It is read for compatibility with stores that keep
@@ -59,9 +59,3 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"missing required columns: {sorted(missing)}")
     return df
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Reshape ``df`` to ``schema``: absent fields, nested ones included, become
-    null and columns are cast and ordered as declared."""
-    return df.to(schema)

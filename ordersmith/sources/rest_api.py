@@ -7,7 +7,7 @@ collection into offset ranges of ``pages_per_partition`` pages; each range is
 one input partition, fetched by a task. Within a range, ``skip`` advances by
 the rows actually received (a short page is followed by the next offset), a
 request never asks past the range's end, and an empty page ends the range.
-Without a ``total`` only the first page is read.
+Without a ``total`` one task reads on until a page is empty.
 
 Failed requests (HTTP 429, 500, 502, 503, 504, timeouts and other network
 errors) are retried up to ``max_attempts`` attempts in all, waiting

@@ -1,4 +1,4 @@
-"""Envelope snapshot files, required columns and schema conforming."""
+"""Envelope snapshot files and required columns."""
 
 import json
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ordersmith.sources.envelopes import EnvelopeError, MissingColumnsError, conform, read_envelopes, require_columns
+from ordersmith.sources.envelopes import EnvelopeError, MissingColumnsError, read_envelopes, require_columns
 
 PRODUCT = StructType([
     StructField("id", LongType()), StructField("title", StringType()),
@@ -37,16 +37,10 @@ def test_envelope_without_a_records_list_is_rejected(spark, scratch):
         read_envelopes(spark, folder, PRODUCT).collect()
 
 
-def test_required_and_conformed_columns(spark):
+def test_required_columns(spark):
     df = spark.createDataFrame([(1, (None,))], "id long, address struct<city:string>")
     require_columns(df, ["id", "address.city"])
     with pytest.raises(MissingColumnsError):
         require_columns(df, ["id", "firstName", "address.street"])
-    wide = StructType([
-        StructField("id", LongType()), StructField("firstName", StringType()),
-        StructField("address", StructType([StructField("city", StringType()), StructField("street", StringType())])),
-    ])
-    row = conform(df, wide).first()
-    assert row["firstName"] is None and row["address"]["street"] is None
     arr = spark.createDataFrame([(1, [(2,)])], "id long, products array<struct<id:long>>")
     require_columns(arr, ["products.id"])
