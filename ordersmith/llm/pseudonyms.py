@@ -11,6 +11,8 @@ Everything is built-in SQL functions on the text column: no shuffle, no Python.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ PATTERNS = {
 GROUPED = r"^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]{1,3})?$"
 CARD_DIGITS = (16, 15, 19, 18, 17, 14, 13)  # the likeliest first
 ROUNDS = 4
-#: A Gregorian cycle of 400 years has 189 * 773 days.
-CYCLE, LEFT_DAYS, RIGHT_DAYS = 146_097, 189, 773
+#: Dates move within their 400 years, 0001-0400 to 9601-9999. These have 189 * 773 days, the last ones 93 * 1567.
+CYCLE, LAST_CYCLE = 146_097, 24
+CYCLE_SIZES, LAST_SIZES = (189, 773), (93, 1567)
 
 
 def _noise(key: str, number: int, half: Column) -> Column:
@@ -72,7 +75,21 @@ def permuted(value: Column, key: str) -> Column:
     return F.aggregate(turns, state, turn, lambda s: F.concat(s["x"], s["y"]))
 
 
-def _numbers_permuted(left: Column, right: Column, sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _written_as(digits: Column, value: Column) -> Column:
+    """``digits`` with the blanks, hyphens and brackets that stand between those of ``value``."""
+
+    def fill(letter: Column, place: Column) -> Column:
+        number = F.length(_digits(F.substr(value, F.lit(1), place + 1)))
+        return F.when(letter.between("0", "9"), F.substr(digits, number, F.lit(1))).otherwise(letter)
+
+    return F.array_join(F.transform(F.split(value, ""), fill), "")
+
+
+def _numbers_permuted(left: Column, right: Column, sizes: tuple, key: str) -> tuple[Column, Column]:
     """Feistel network over pairs of numbers below the two sizes."""
     for number in range(ROUNDS // 2):
         for side in (0, 1):
@@ -128,20 +145,23 @@ def _any(cards: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """A card number with a valid check digit; other long numbers stay."""
-    body = permuted(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    rest = _check_sum(F.concat(F.regexp_replace(body, "[^0-9]", ""), F.lit("0"))) % 10
-    return F.when(_valid(value), F.concat(body, ((10 - rest) % 10).cast("string"))).otherwise(value)
+    """A card number with a valid check digit, however it is written; other long numbers stay."""
+    digits = _digits(value)
+    body = permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    rest = _check_sum(F.concat(body, F.lit("0"))) % 10
+    return F.when(_valid(value), _written_as(F.concat(body, ((10 - rest) % 10).cast("string")), value)).otherwise(value)
 
 
 def _date(value: Column, key: str) -> Column:
-    """A real date, moved within its 400-year cycle; other values stay."""
-    start = F.lit("1800-01-01").cast("date")
+    """A real date from the year 1 on, moved within its 400 years; other values stay."""
+    start = F.lit("0001-01-01").cast("date")
     days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), start)
     day = F.pmod(days, F.lit(CYCLE))
-    left, right = _numbers_permuted(F.floor(day / RIGHT_DAYS), day % RIGHT_DAYS, (LEFT_DAYS, RIGHT_DAYS), key)
-    moved = F.date_add(start, (days - day + left * RIGHT_DAYS + right).cast("int"))
-    return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), value)
+    last = days >= LAST_CYCLE * CYCLE
+    sizes = tuple(F.when(last, b).otherwise(a) for a, b in zip(CYCLE_SIZES, LAST_SIZES))
+    left, right = _numbers_permuted(F.floor(day / sizes[1]), day % sizes[1], sizes, key)
+    moved = F.date_add(start, (days - day + left * sizes[1] + right).cast("int"))
+    return F.when(days >= 0, F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -154,6 +174,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that one of ``PATTERNS`` fits."""
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}[ .-]", 0)
+    number = F.substr(value, F.length(country) + 1)
     at = F.instr(value, "@")
     return (
         F.when(is_a["email"], F.concat(permuted(F.substr(value, F.lit(1), at - 1), key), F.substr(value, at)))
@@ -161,7 +182,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a["date"], _date(value, key))
         .when(is_a["social"], permuted(value, key))
         .when(is_a["card"], _card(value, key))
-        .when(is_a["phone"], F.concat(country, permuted(F.substr(value, F.length(country) + 1), key)))
+        .when(is_a["phone"], F.concat(country, _written_as(permuted(_digits(number), key), number)))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permuted(F.substr(value, F.lit(5)), key)))
         .otherwise(permuted(value, key))
     )
@@ -190,6 +211,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymous_documents_query(spark, tables_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced by linked pseudonyms."""
+    """Every document's text with personal data replaced by linked pseudonyms.
+
+    The key is the setting ``spark.ordersmith.pseudonymKey``; without it, each run draws a key that nobody keeps."""
+    key = spark.conf.get("spark.ordersmith.pseudonymKey", None) or secrets.token_hex(16)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pseudonymise(docs.select("doc_id", "text"), "corpus")
+    return pseudonymise(docs.select("doc_id", "text"), key)
