@@ -82,14 +82,17 @@ def _digits(value: Column) -> Column:
 def _written_as(digits: Column, value: Column) -> Column:
     """``digits`` with the blanks, hyphens and brackets that stand between those of ``value``."""
 
-    def fill(letter: Column, place: Column) -> Column:
-        number = F.length(_digits(F.substr(value, F.lit(1), place + 1)))
-        return F.when(letter.between("0", "9"), F.substr(digits, number, F.lit(1))).otherwise(letter)
+    def fill(known: Column) -> Column:
+        def place_digit(letter: Column, place: Column) -> Column:
+            number = F.length(_digits(F.substr(value, F.lit(1), place + 1)))
+            return F.when(letter.between("0", "9"), F.substr(known, number, F.lit(1))).otherwise(letter)
 
-    return F.array_join(F.transform(F.split(value, ""), fill), "")
+        return F.array_join(F.transform(F.split(value, ""), place_digit), "")
 
+    return F.transform(F.array(digits), fill)[0]  # so that the digits are computed once, not for each place
 
-def _numbers_permuted(left: Column, right: Column, sizes: tuple, key: str) -> tuple[Column, Column]:
+
+def _numbers_permuted(left: Column, right: Column, sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
     """Feistel network over pairs of numbers below the two sizes."""
     for number in range(ROUNDS // 2):
         for side in (0, 1):
@@ -157,11 +160,12 @@ def _date(value: Column, key: str) -> Column:
     start = F.lit("0001-01-01").cast("date")
     days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), start)
     day = F.pmod(days, F.lit(CYCLE))
-    last = days >= LAST_CYCLE * CYCLE
-    sizes = tuple(F.when(last, b).otherwise(a) for a, b in zip(CYCLE_SIZES, LAST_SIZES))
-    left, right = _numbers_permuted(F.floor(day / sizes[1]), day % sizes[1], sizes, key)
-    moved = F.date_add(start, (days - day + left * sizes[1] + right).cast("int"))
-    return F.when(days >= 0, F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
+
+    def moved(sizes: tuple[int, int]) -> Column:
+        left, right = _numbers_permuted(F.floor(day / sizes[1]), day % sizes[1], sizes, key)
+        return F.date_format(F.date_add(start, (days - day + left * sizes[1] + right).cast("int")), "yyyy-MM-dd")
+
+    return F.when(days >= LAST_CYCLE * CYCLE, moved(LAST_SIZES)).when(days >= 0, moved(CYCLE_SIZES)).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
