@@ -8,7 +8,7 @@ which one becomes dearer than the other separates the two.
 
 Documents with equal shingle sets are one node throughout. In long lists only
 the most central sets are paired with all others; what these don't connect is
-paired in a second step. A group of near copies thus costs about as many pairs
+paired in a last step. A group of near copies thus costs about as many pairs
 as it has members, and yet every link between components is tried.
 """
 
@@ -82,14 +82,16 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), least_matching(percent)))
     found = candidates(lists, percent, CENTRES).checkpoint()
     pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
-    # One link is enough to join a component, so each document is first compared with one candidate.
+    # One link is enough to join a component, so each document is first compared with one
+    # candidate, then with those of other components. Few components are left for the crowded lists.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     groups = connected_components(verify(docs, document_shingles, tried, percent))
-
-    # What can still connect two components: further pairs, and those of crowded lists.
     named = [groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
     apart = pairs.join(tried, ["a", "b"], "left_anti").join(named[0], "a", "left").join(named[1], "b", "left")
     apart = apart.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+    groups = _merged(docs, groups, apart, percent)
+
+    # Lists that still hold several components can have further pairs that connect them.
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     mains = entries.groupBy("token").agg(
@@ -97,9 +99,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     )
     open_ = entries.join(mains.where("low < high"), "token").checkpoint()
     more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y")
-    more = apart.union(more.join(pairs, ["a", "b"], "left_anti")).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, more, percent)))
+    groups = _merged(docs, groups, more.join(pairs, ["a", "b"], "left_anti"), percent)
 
     # Documents without words have node 0; each keeps a component of its own.
     rooted = units.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -109,6 +109,14 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     return every.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id")
 
 
+def _merged(docs: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Components after joining those that similar ones among ``pairs`` connect."""
+    pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return groups
+    return connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, pairs, percent)))
+
+
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each component, the one with the smallest id; documents without words all stay.
 
