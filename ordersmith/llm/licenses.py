@@ -1,26 +1,30 @@
-"""Find mentions of software and content licences with a positional index of telling words.
-
-The index holds each notice's telling words with their places. All of a file's
-words that occur in notices are looked up. A notice is proposed where they
-stand as far apart as in the notice, and accepted if its key phrase stands
-there too. How rare the words are only decides the score. Everything is built-in SQL functions; only files
-that contain the stem of "license", which every key phrase has, are split into
-words for it.
+"""Find licences in files with a positional index of rare words.
+
+The index holds, for each licence text or notice, its rarest words with their
+places; how rare a word is, is measured over all documents. A text is proposed
+where such words stand as far apart in a file as in the text, and accepted if
+its key phrase stands there too. The rarest word of each key phrase is always in
+the index, so no phrase is missed however common its words are. Everything is
+built-in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.llm.license_texts import TEXTS
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # on text with A-Z lower-cased
-STEM = "licens"
+LOOKED_UP = 24  # words of a text in the index; of a short one, half its words
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Phrases that prove a label by themselves.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Label, key phrase and notice, as words; a notice contains its key phrase.
+# Short mentions: label, key phrase and notice; a notice contains its key phrase.
 NOTICES = [
     ("apache", "apache license", "licensed under the apache license version 2 0"),
     ("bsd", "bsd license", "released under the bsd license"),
@@ -33,21 +37,36 @@ NOTICES = [
     ("mit", "mit license", "released under the mit license"),
     ("mpl", "mozilla public license", "subject to the terms of the mozilla public license version 2 0"),
 ]
-# Words too common to tell notices apart.
-COMMON = {"the", "this", "is", "under", "to", "of", "by", "work", "terms"}
+
+def _words(text: str) -> list[str]:
+    return re.findall(WORD, text.lower())
 
 
-def _index(spark) -> DataFrame:
-    """A row for each telling word of each notice: notice, label, word, place, and the place and words of the key phrase."""
+def _places(spark) -> DataFrame:
+    """A row for each word of each text: notice, label, key_words, key_place, place, word."""
     rows = []
-    for number, (label, key, notice) in enumerate(NOTICES):
-        words, phrase = notice.split(), key.split()
+    for number, (label, key, notice) in enumerate(NOTICES + TEXTS):
+        words, phrase = _words(notice), _words(key)
         at = next(k for k in range(len(words)) if words[k : k + len(phrase)] == phrase)
-        key_words = F.array(*map(F.lit, phrase)).alias("key_words")
-        for k in (k for k, word in enumerate(words) if word not in COMMON):
-            names = ("notice", "label", "word", "place", "key_place")
-            rows.append(F.struct(*[F.lit(v).alias(n) for n, v in zip(names, (number, label, words[k], k, at))], key_words))
-    return spark.range(1).select(F.inline(F.array(*rows)))
+        values = {"notice": number, "label": label, "key": " ".join(phrase), "key_place": at, "words": " ".join(words)}
+        rows.append(F.struct(*[F.lit(value).alias(name) for name, value in values.items()]))
+    texts = spark.range(1).select(F.inline(F.array(*rows)))
+    return texts.select("notice", "label", F.split("key", " ").alias("key_words"), "key_place", F.posexplode(F.split("words", " ")).alias("place", "word"))
+
+
+def _index(places: DataFrame, rarity: DataFrame) -> DataFrame:
+    """The rarest words of each text, with ``idf``, and always the rarest one of its key phrase."""
+    in_key = F.col("place").between(F.col("key_place"), F.col("key_place") + F.size("key_words") - 1)
+    rarest = [F.desc("idf"), F.col("place")]
+    ranked = places.join(F.broadcast(rarity), "word").select(
+        "*",
+        in_key.alias("in_key"),
+        F.row_number().over(Window.partitionBy("notice").orderBy(*rarest)).alias("rank"),
+        F.row_number().over(Window.partitionBy("notice", in_key).orderBy(*rarest)).alias("key_rank"),
+        F.count("*").over(Window.partitionBy("notice")).alias("length"),
+    )
+    looked_up = (F.col("rank") <= F.least(F.lit(LOOKED_UP), F.ceil(F.col("length") / 2))) | (F.col("in_key") & (F.col("key_rank") == 1))
+    return ranked.where(looked_up).select("notice", "label", "key_words", "key_place", "place", "word", "idf")
 
 
 def _stands(words: Column, at: Column, phrase: list[str]) -> Column:
@@ -66,27 +85,33 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     notices; and score, the greatest share of a notice's telling words, weighted
     by rarity, that stand in place. A null text counts as empty.
     """
-    spark = docs.sparkSession
-    index = _index(spark)
-    vocabulary = sorted({word for _, _, notice in NOTICES for word in notice.split()} - COMMON)
+    places = _places(docs.sparkSession)
+    known = [(_words(key), _words(notice)) for _, key, notice in NOTICES + TEXTS]
+    vocabulary = sorted({word for _, notice in known for word in notice})
+    # Every phrase that counts has one of these words; only files with one are searched.
+    phrases = [key for key, _ in known] + [phrase.split() for phrase in PHRASES.values()]
+    telling = sorted({max(phrase, key=lambda word: (len(word), word)) for phrase in phrases})
+
     text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    files = docs.select(
+    read = docs.select("doc_id", F.monotonically_increasing_id().alias("file"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("all"))
+    has_telling = F.arrays_overlap("all", F.array(*map(F.lit, telling)))
+    files = read.select(
         "doc_id",
-        F.monotonically_increasing_id().alias("file"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(text.contains(STEM), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words"),
+        "file",
+        F.size("all").cast("long").alias("n_words"),
+        F.when(has_telling, F.col("all")).alias("words"),
+        F.array_intersect("all", F.split(F.lit(" ".join(vocabulary)), " ")).alias("known"),
     ).checkpoint()
 
-    # Rarity of the vocabulary over all documents: in how many a word's letters occur.
-    held = docs.select(text.alias("text")).agg(
-        F.count("*").alias("all"), *[F.count_if(F.col("text").contains(w)).alias(w) for w in vocabulary]
-    )
-    pairs = F.explode(F.array(*[F.struct(F.lit(w).alias("word"), F.log((F.col("all") + 1) / (F.col(f"`{w}`") + 0.5)).alias("idf")) for w in vocabulary]))
-    rarity = held.select(pairs.alias("pair")).select("pair.*").checkpoint()
-    index = index.join(F.broadcast(rarity), "word").checkpoint()  # as many rows as the notices have words
+    # Rarity of the texts' words over all documents; as many rows as the texts have words.
+    held = files.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("held"))
+    every = places.select("word").distinct().join(held, "word", "left").crossJoin(files.agg(F.count("*").alias("all")))
+    rarity = every.select("word", F.log((F.col("all") + 1) / (F.coalesce("held", F.lit(0)) + 0.5)).alias("idf"))
+    index = _index(places, rarity).checkpoint()
+    looked_up = [row["word"] for row in index.select("word").distinct().collect()]
 
-    split = files.where("words is not null")
-    marks = F.transform("words", lambda w, k: F.when(w.isin(vocabulary), F.struct(w.alias("word"), k.alias("at"))))
+    split = files.where("words is not null").drop("known")
+    marks = F.transform("words", lambda w, k: F.when(w.isin(looked_up), F.struct(w.alias("word"), k.alias("at"))))
     seen = split.select("file", F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("mark")).select("file", "mark.*")
     votes = seen.join(F.broadcast(index), "word").groupBy(
         "file", "notice", "label", "key_place", "key_words", (F.col("at") - F.col("place")).alias("start")
@@ -99,7 +124,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .join(split.select("file", "words"), "file")
         .where(key == F.col("key_words"))
         .groupBy("file")
-        .agg(F.collect_set("label").alias("more"), F.max(F.least(F.col("idf") / F.col("weight"), F.lit(1.0))).alias("score"))
+        .agg(F.collect_set("label").alias("more"), F.max(F.least(F.round(F.col("idf") / F.col("weight"), 9), F.lit(1.0))).alias("score"))
     )
 
     def base(words: Column) -> Column:
