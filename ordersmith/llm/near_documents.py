@@ -94,6 +94,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     # Lists that still hold several components can have further pairs that connect them.
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+    entries = entries.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "token")  # for both uses
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
