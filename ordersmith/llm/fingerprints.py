@@ -54,7 +54,7 @@ def signatures(texts: pa.Array) -> np.ndarray:
 
 def bands(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A key for each band of each set's fingerprint, the set it belongs to, and 0 as its position."""
-    rows = smallest(shingles, first).astype(np.uint64).reshape(len(first) - 1, BANDS, -1)
+    rows = smallest(shingles, first).astype(np.uint64).reshape(len(first) - 1, BANDS, PERMUTATIONS // BANDS)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
     for k in range(rows.shape[2]):
         keys = mix(keys * np.uint64(3) + rows[:, :, k])
@@ -144,6 +144,16 @@ def edit_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
     return _with_successors(docs, parts).mapInArrow(edit, columns + ", near_edited double, near_next double")
 
 
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """What ``edit_documents`` returns, with each document's near-duplicate component.
+
+    ``component_id`` is the smallest id that links found by ``link_by_bands``
+    reach; null for rows without an id.
+    """
+    groups = link_by_bands(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return edit_documents(docs).join(groups, "doc_id", "left")
+
+
 def fingerprints_query(spark, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, with their likeness."""
-    return edit_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Fingerprints of every document and of its edited text, their likeness, and near duplicates found with them."""
+    return fingerprint_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))

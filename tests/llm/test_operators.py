@@ -10,8 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordersmith.llm.embeddings import RECALL, SEED, WIDTH, link_vectors, tables_for
-from ordersmith.llm.fingerprints import edit_documents, link_by_bands
+from ordersmith.llm.fingerprints import edit_documents, fingerprint_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
+from ordersmith.llm.license_texts import BSD, GPL, ISC, MIT
 from ordersmith.llm.licenses import scan_licenses
 from ordersmith.llm.mixing import mix_sources, take_mix
 from ordersmith.llm.near_documents import drop_near_copies, link_documents
@@ -149,6 +150,15 @@ def test_fingerprints(docs, empty):
     assert edit_documents(empty, 3).count() == 0
 
 
+def test_fingerprints_come_with_components(spark, docs, empty):
+    got = by_id(fingerprint_documents(docs))
+    assert [got[k]["component_id"] for k in range(10)] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9]
+    odd = spark.createDataFrame([(None, LONG), (None, "a b"), (4, LONG), (4, "a b"), (7, NEAR)], "doc_id long, text string")
+    rows = [(r["doc_id"], r["component_id"]) for r in fingerprint_documents(odd).collect()]
+    assert sorted(rows, key=str) == [(4, 4), (4, 4), (7, 4), (None, None), (None, None)]
+    assert fingerprint_documents(empty).count() == 0
+
+
 def test_links_by_bands_equal_brute_force(spark, docs, empty):
     rng = np.random.default_rng(5)
     texts = []
@@ -182,6 +192,16 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_license_texts_are_found_where_their_key_phrase_stands(spark):
+    noise = "the use of this software in source form is subject to a license " * 20
+    shouted = noise + BSD.upper() + " " + noise
+    later = MIT[MIT.index("THE SOFTWARE IS") :]
+    texts = [MIT, MIT[:130], shouted, later, "// SPDX-License-Identifier: MIT", GPL, noise, "Copyright (c) 2001\n" + ISC, MIT + "\n" + BSD]
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[k]["labels"] for k in range(len(texts))] == ["mit", "mit", "bsd", "", "mit", "gpl", "", "isc", "bsd,mit"]
+    assert got[0]["score"] == 1 and 0 < got[1]["score"] < 1 and got[0]["base_labels"] == ""
+
+
 def test_all_licenses_of_a_file_with_many(spark):
     names = ["Mozilla Public License", "GNU Lesser General Public License", "3-clause BSD license"]
     many = f"Subject to the terms of the {names[0]}, version 2.0. Licensed under the {names[1]} version 3. Released under the {names[2]}. "
