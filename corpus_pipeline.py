@@ -18,7 +18,7 @@ from ordersmith.llm.mixing import take_mix
 from ordersmith.llm.near_documents import drop_near_copies
 from ordersmith.llm.near_lines import drop_repeated_lines
 from ordersmith.llm.packing import pack_documents
-from ordersmith.session import work_dir
+from ordersmith.session import freed_shuffles, remove_own, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -70,10 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored in the shared work folder and read again."""
+    """Apply all stages to ``documents``; each result is stored in the shared work folder and read again.
+
+    Only the last result stays there: a stage's is removed once the next one is complete."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        result = stage(spark, docs, tables_dir)
+        with freed_shuffles(spark):
+            result.write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_own(spark, f"{folder}/{number - 1}")
     return docs

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.session import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): the smallest node of its component.
@@ -15,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their number. Nodes with very many neighbours are aggregated before the
     shuffle and joined by key, so none meets in one task as a group.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -24,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a")
         small = small.select("a", "low").union(small.where("b > low").select("b", "low"))
-        links = small.toDF("a", "b").distinct().checkpoint()
+        links = stored(small.toDF("a", "b").distinct())
         after = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if after == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())

@@ -25,6 +25,7 @@ from ordersmith.llm.components import connected_components
 from ordersmith.llm.rows import row_key
 from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
+from ordersmith.session import stored
 
 CENTRES = 16  # sets of a list that others are paired with at once
 SCAN_COST = 4  # scanning a list's entry and checking its pairs, in units of writing one entry
@@ -80,8 +81,8 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     """
     units, rarity = profile(docs, document_shingles)
     lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), least_matching(percent)))
-    found = candidates(lists, percent, CENTRES).checkpoint()
-    pairs = found.where("token is null").select("a", "b").distinct().checkpoint()
+    found = stored(candidates(lists, percent, CENTRES))
+    pairs = stored(found.where("token is null").select("a", "b").distinct())
     # One link is enough to join a component, so each document is first compared with one
     # candidate, then with those of other components. Few components are left for the crowded lists.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -98,7 +99,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
-    open_ = entries.join(mains.where("low < high"), "token").checkpoint()
+    open_ = stored(entries.join(mains.where("low < high"), "token"))
     more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y")
     groups = _merged(docs, groups, more.join(pairs, ["a", "b"], "left_anti"), percent)
 
@@ -112,7 +113,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
 
 def _merged(docs: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Components after joining those that similar ones among ``pairs`` connect."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     if pairs.isEmpty():
         return groups
     return connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, pairs, percent)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.rows import row_key
 from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
 from ordersmith.llm.words import distinct, word_hashes
+from ordersmith.session import stored
 
 
 CENTRES = 1024  # lines of a list that others are paired with at once
@@ -46,11 +47,11 @@ def _matched(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     earliest candidate, and with all others only if that one fails.
     """
     tried = pairs.groupBy("later").agg(F.min_by(F.struct("a", "b"), "first").alias("pair")).select("later", "pair.*")
-    found = verify(docs, line_words, tried, percent).select("later").checkpoint()
-    rest = pairs.join(found, "later", "left_anti").join(tried, ["a", "b"], "left_anti").checkpoint()
+    found = stored(verify(docs, line_words, tried, percent).select("later"))
+    rest = stored(pairs.join(found, "later", "left_anti").join(tried, ["a", "b"], "left_anti"))
     if rest.isEmpty():
         return found
-    return found.union(verify(docs, line_words, rest, percent).select("later").distinct()).checkpoint()
+    return stored(found.union(verify(docs, line_words, rest, percent).select("later").distinct()))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -61,15 +62,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines; rows without an id stand before all others.
     """
     units, rarity = profile(docs, line_words)
-    classes = units.groupBy("node").agg(F.min(F.struct("doc_id", "place")).alias("first")).checkpoint()
+    classes = stored(units.groupBy("node").agg(F.min(F.struct("doc_id", "place")).alias("first")))
 
     def keys(tokens: np.ndarray, first: np.ndarray):
         return prefix(tokens, first, rarity, percent)
 
     # Smaller sets can only match equal ones, which are one node already.
-    found = candidates(sorted_lists(postings(docs, line_words, keys, least_matching(percent))), percent, CENTRES).checkpoint()
+    found = stored(candidates(sorted_lists(postings(docs, line_words, keys, least_matching(percent))), percent, CENTRES))
     pairs = found.where("token is null").select("a", "b").distinct()
-    ordered = _ordered(pairs, classes).checkpoint()
+    ordered = stored(_ordered(pairs, classes))
     later = _matched(docs, ordered, percent)
 
     # In crowded lists, the lines still without an earlier match are paired with all earlier ones.
@@ -77,7 +78,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     if not entries.isEmpty():
         entries = entries.join(classes, "node")
         more = further_pairs(entries.join(later, F.col("node") == F.col("later"), "left_anti"), entries, percent, "first_x > first_y")
-        more = _ordered(more.join(ordered, ["a", "b"], "left_anti"), classes).checkpoint()
+        more = stored(_ordered(more.join(ordered, ["a", "b"], "left_anti"), classes))
         later = later.union(_matched(docs, more, percent)).distinct()
 
     marked = classes.join(later, F.col("node") == F.col("later"), "left")

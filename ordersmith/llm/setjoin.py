@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, set_keys, slices
+from ordersmith.session import stored
 
 COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
@@ -97,7 +98,7 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
         })
 
     columns = f"doc_id {id_type.simpleString()}, place int, node long, size int, part int, counts binary"
-    both = in_small_batches(docs).select("doc_id", "text").mapInArrow(read, columns).checkpoint()
+    both = stored(in_small_batches(docs).select("doc_id", "text").mapInArrow(read, columns))
     table = np.zeros((PARTS, (1 << COUNT_BITS) // PARTS), np.uint32)
     summed = both.where("part is not null").select("part", "counts").repartition(PARTS, "part")
     for part, counts in summed.mapInArrow(add, "part int, counts binary").collect():

@@ -1,5 +1,7 @@
 """The corpus pipeline and its operators on odd rows. All texts are made up for these tests."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from ordersmith.llm.mixing import mix_sources, take_mix
 from ordersmith.llm.near_documents import link_documents
 from ordersmith.llm.near_lines import line_report
 from ordersmith.llm.packing import pack_documents
+from ordersmith.session import file_names, stored, work_dir
 
 BIG = 2**60
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, lang_pred string, tags map<string,int>"
@@ -92,3 +95,27 @@ def test_line_report_has_a_row_for_every_id(spark):
     rows = [(1, None), (2, ""), (3, "a b\nb a"), (4, " \n")]
     got = {r["doc_id"]: tuple(r)[1:] for r in line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (0, 0, []), 2: (0, 0, []), 3: (2, 1, [1]), 4: (0, 0, [])}
+
+
+def test_run_keeps_only_the_last_result(spark, docs, scratch):
+    docs.limit(20).write.parquet(f"{scratch}/documents.parquet")
+    before = set(file_names(spark, work_dir(spark)))
+    corpus_pipeline.run(spark, scratch)
+    (folder,) = [n for n in file_names(spark, work_dir(spark)) if n.startswith("corpus-") and n not in before]
+    assert file_names(spark, f"{work_dir(spark)}/{folder}") == [str(len(corpus_pipeline.STAGES) - 1)]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffles()
+    kept = stored(spark.range(1000).repartition(4, "id"))
+    until = time.monotonic() + 20  # they are removed in the background
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert kept.count() == kept.distinct().count() == 1000
