@@ -60,7 +60,7 @@ class DatasetApplier:
     def _staged(self, schema: StructType) -> DataFrame:
         whole = StructType(list(schema.fields)).add("batch", LongType()).add("attempt", StringType())
         one = self.spark.read.parquet(f"{self.root}/batches").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return self.spark.read.schema(whole).parquet(f"{self.root}/staged").join(one, ["batch", "attempt"], "left_semi")
+        return self.spark.read.schema(whole).parquet(f"{self.root}/staged").join(F.broadcast(one), ["batch", "attempt"], "left_semi")
 
     def _last_runs(self) -> dict[tuple, Row]:
         """The latest log row of each dataset, the one that covers most documents."""
@@ -104,7 +104,8 @@ class DatasetApplier:
         merged = {}
         for table, before in zip((CUSTOMER_TABLE, ORDER_TABLE), self._before()):
             if path_exists(self.spark, f"{self.root}/analytics/{table}"):
-                rows = self.spark.read.parquet(f"{self.root}/analytics/{table}").join(passing, "run")
+                # Broadcast, as a join by run would bring all rows of a dataset to one task.
+                rows = self.spark.read.parquet(f"{self.root}/analytics/{table}").join(F.broadcast(passing), "run")
                 newest = F.max_by(F.struct(*before.columns), F.struct("generated_at", "dataset")).alias("newest")
                 rows = rows.groupBy(F.col(KEYS[table]).alias("__key")).agg(newest).select("newest.*")
                 merged[table] = keyed_upsert(before, rows, KEYS[table])
