@@ -25,13 +25,16 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from ordersmith.operators.upsert import keyed_upsert
 from ordersmith.plans.quality import analytics_gates
-from ordersmith.session import path_exists
+from ordersmith.session import path_exists, setting
 from ordersmith.sources.tables import DatasetPick, dataset_rows
 from ordersmith.sources.warehouse import CUSTOMER_TABLE, ORDER_TABLE, Warehouse, stage
 
 KEYS = {CUSTOMER_TABLE: "customer_id", ORDER_TABLE: "order_id"}
 APPLIED = "dataset string, generated_at timestamp, outcome string, documents long, run string, version long, violations long"
 
+OPEN_FILES = 8  # datasets that a task writes at once; rows of others are sorted first
+BLOCK_BYTES = 32 << 20  # what it holds of each
+
 
 class DatasetApplier:
     """Keeps warehouse tables at the newest passing datasets of a stream.
@@ -54,7 +57,10 @@ class DatasetApplier:
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch; of a repeated one, only one attempt is read."""
         attempt = f"a{uuid.uuid4().hex}"
-        batch.write.partitionBy("dataset", "generated_at").parquet(f"{self.root}/staged/batch={batch_id}/attempt={attempt}")
+        writer = batch.write.partitionBy("dataset", "generated_at").option("parquet.block.size", str(BLOCK_BYTES))
+        # With a file open for each of a few datasets, tasks need not sort their rows by dataset in memory.
+        with setting(batch.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            writer.parquet(f"{self.root}/staged/batch={batch_id}/attempt={attempt}")
         self._log("batches", [(batch_id, attempt)], "batch long, attempt string")
 
     def _staged(self, schema: StructType) -> DataFrame:
