@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
 from ordersmith.llm.rows import row_key
-from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
+from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, token_sets, verify
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 from ordersmith.session import stored
 
@@ -86,7 +86,8 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     # One link is enough to join a component, so each document is first compared with one
     # candidate, then with those of other components. Few components are left for the crowded lists.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    groups = connected_components(verify(docs, document_shingles, tried, percent))
+    with token_sets(docs, document_shingles, tried) as sets:
+        groups = connected_components(verify(sets, tried, percent))
     named = [groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
     apart = pairs.join(tried, ["a", "b"], "left_anti").join(named[0], "a", "left").join(named[1], "b", "left")
     apart = apart.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
@@ -116,7 +117,8 @@ def _merged(docs: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int)
     pairs = stored(pairs)
     if pairs.isEmpty():
         return groups
-    return connected_components(groups.toDF("a", "b").union(verify(docs, document_shingles, pairs, percent)))
+    with token_sets(docs, document_shingles, pairs) as sets:
+        return connected_components(groups.toDF("a", "b").union(verify(sets, pairs, percent)))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:

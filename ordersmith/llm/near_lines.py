@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.llm.rows import row_key
-from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, verify
+from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, token_sets, verify
 from ordersmith.llm.words import distinct, word_hashes
 from ordersmith.session import stored
 
@@ -40,18 +40,18 @@ def _ordered(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.select("a", "b", F.when(F.expr("first_a > first_b"), F.col("a")).otherwise(F.col("b")).alias("later"), F.least("first_a", "first_b").alias("first"))
 
 
-def _matched(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _matched(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The later nodes of ordered pairs that hold.
 
     One earlier match is enough, so each node is first compared with its
     earliest candidate, and with all others only if that one fails.
     """
     tried = pairs.groupBy("later").agg(F.min_by(F.struct("a", "b"), "first").alias("pair")).select("later", "pair.*")
-    found = stored(verify(docs, line_words, tried, percent).select("later"))
+    found = stored(verify(sets, tried, percent).select("later"))
     rest = stored(pairs.join(found, "later", "left_anti").join(tried, ["a", "b"], "left_anti"))
     if rest.isEmpty():
         return found
-    return stored(found.union(verify(docs, line_words, rest, percent).select("later").distinct()))
+    return stored(found.union(verify(sets, rest, percent).select("later").distinct()))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -71,7 +71,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = stored(candidates(sorted_lists(postings(docs, line_words, keys, least_matching(percent))), percent, CENTRES))
     pairs = found.where("token is null").select("a", "b").distinct()
     ordered = stored(_ordered(pairs, classes))
-    later = _matched(docs, ordered, percent)
+    with token_sets(docs, line_words, pairs) as sets:
+        later = _matched(sets, ordered, percent)
 
     # In crowded lists, the lines still without an earlier match are paired with all earlier ones.
     entries = found.where("token is not null").select("token", F.col("a").alias("node"), "size", "pos", "parity", "more")
@@ -79,7 +80,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         entries = entries.join(classes, "node")
         more = further_pairs(entries.join(later, F.col("node") == F.col("later"), "left_anti"), entries, percent, "first_x > first_y")
         more = stored(_ordered(more.join(ordered, ["a", "b"], "left_anti"), classes))
-        later = later.union(_matched(docs, more, percent)).distinct()
+        if not more.isEmpty():
+            with token_sets(docs, line_words, more.select("a", "b")) as sets:
+                later = later.union(_matched(sets, more, percent)).distinct()
 
     marked = classes.join(later, F.col("node") == F.col("later"), "left")
     again = F.col("later").isNotNull() | (F.struct("doc_id", "place") > F.col("first"))
@@ -87,9 +90,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _counted(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("doc_id").agg(
-        F.countDistinct("place").alias("n_lines"),
-        F.sort_array(F.collect_set(F.when(F.col("repeated"), F.col("place")))).alias("repeated_lines"),
+    """Per id: n_lines, n_repeated and repeated_lines; rows without a place count for nothing."""
+    places = lines.repartition("doc_id").groupBy("doc_id", "place").agg(F.max("repeated").alias("repeated"))
+    return places.groupBy("doc_id").agg(
+        F.count("place").alias("n_lines"),
+        F.sort_array(F.collect_list(F.when(F.col("repeated"), F.col("place")))).alias("repeated_lines"),
     ).select("doc_id", "n_lines", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")
 
 

@@ -13,8 +13,10 @@ chance collisions there only change the order, never the result.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, set_keys, slices
-from ordersmith.session import stored
+from ordersmith.session import remove_own, stored, work_dir
 
 COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
@@ -32,6 +34,7 @@ FILTER_BITS = 21  # size of the filter for nodes that take part in a candidate p
 ONE_WORD, SKETCHED = 64, 256  # largest sets whose parities are sent as one and as two words
 PARTNERS = 8  # pairs of a set within a list that are tried at once
 SCANNED_ROWS = 100_000  # entries scanned at once
+HASHED_BYTES = 1 << 18  # text hashed at once
 REMEMBERED = 200_000  # nodes of which a task remembers that it has sent them
 
 #: tokens of all units in a slice of texts -> tokens, their ranges, row of each unit, its place in the text
@@ -51,7 +54,7 @@ def least_matching(percent: int) -> int:
 def _each(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[tuple]:
     for batch in batches:
         texts = plain(batch.column(1))
-        for start, stop in slices(texts):
+        for start, stop in slices(texts, HASHED_BYTES):
             yield batch.column(0).slice(start, stop - start), *units(texts.slice(start, stop - start))
 
 
@@ -67,7 +70,7 @@ def profile(docs: DataFrame, units: Units) -> tuple[DataFrame, np.ndarray]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for ids, tokens, first, row, place in _each(batches, units):
-            counts += np.bincount(tokens >> np.uint64(64 - COUNT_BITS), minlength=len(counts))
+            np.add.at(counts, (tokens >> np.uint64(64 - COUNT_BITS)).view(np.int64), 1)
             sizes = np.diff(first)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids.take(pa.array(row)),
@@ -117,15 +120,17 @@ def by_rarity(tokens: np.ndarray, first: np.ndarray, rarity: np.ndarray) -> np.n
     return keys
 
 
-def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataFrame:
+def postings(docs: DataFrame, units: Units, keys: Callable, least: int, nodes: DataFrame | None = None) -> DataFrame:
     """(token, node, size, pos, parity, more) for what ``keys(tokens, first)`` selects of sets with ``least`` tokens or more.
 
     ``keys`` returns the tokens, the index of the unit that each belongs to and
     its position there. Each task sends a node once. ``parity`` has a bit for
     each of 64 classes of tokens, set if the set has an odd number of them, and
     ``more``, for larger sets, 64 bits for other classes. Two sets differ in at
-    least as many tokens as such bits.
+    least as many tokens as such bits. With ``nodes``, only these sets and a few
+    others are read.
     """
+    wanted = None if nodes is None else _slots(nodes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -135,6 +140,8 @@ def postings(docs: DataFrame, units: Units, keys: Callable, least: int) -> DataF
             unique = np.zeros(len(nodes), bool)
             unique[np.unique(nodes, return_index=True)[1]] = True
             new &= unique
+            if wanted is not None:
+                new &= _pass(nodes, wanted)
             if len(sent) > REMEMBERED:
                 sent.clear()
             sent.update(nodes[new].tolist())
@@ -192,10 +199,10 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield [np.concatenate(c) for c in zip(*held)]
 
 
-def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
+def candidates(lists: DataFrame, percent: int, centres: int, most_partners: int = PARTNERS) -> DataFrame:
     """Scan the lists of sets that share a token for pairs that can be similar.
 
-    Each set is paired with the first ``PARTNERS`` that can match it among the
+    Each set is paired with the first ``most_partners`` that can match it among the
     first ``centres`` of the list, those with the token nearest to the front.
     Returns the pairs as (a, b), and the entries of lists that have further
     pairs as (token, a, size, pos, parity, more).
@@ -233,7 +240,7 @@ def candidates(lists: DataFrame, percent: int, centres: int) -> DataFrame:
                 most = np.minimum(most, (size[i] + size[j] - _differing(size, parity, more, i, j)) // 2)
                 ok = (100 * most >= percent * (size[i] + size[j] - most)) & (node[i] != node[j])
                 i, j = i[ok], j[ok]
-                full = partners[j] >= PARTNERS
+                full = partners[j] >= most_partners
                 lengthy[begin[j[full]]] = True
                 i, j = i[~full], j[~full]
                 partners[j] += 1
@@ -281,23 +288,34 @@ def sorted_lists(entries: DataFrame) -> DataFrame:
     return entries.repartition(parts, "token").sortWithinPartitions("token", "pos", "node")
 
 
-def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose nodes a and b have a Jaccard similarity of ``percent`` or more.
+def _slots(nodes: DataFrame) -> np.ndarray:
+    """A filter of fixed size, as packed bits, that all nodes in any column of ``nodes`` pass and few others."""
+    slots = F.array(*[F.pmod(c, F.lit(1 << FILTER_BITS)).cast("int") for c in nodes.columns])
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    wanted[np.asarray(nodes.select(F.explode(slots).alias("slot")).where("slot is not null").distinct().toArrow()["slot"])] = True
+    return np.packbits(wanted)
+
+
+def _pass(nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which nodes the packed filter lets pass."""
+    slots = nodes & ((1 << FILTER_BITS) - 1)
+    return (wanted[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 > 0
+
+
+@contextmanager
+def token_sets(docs: DataFrame, units: Units, nodes: DataFrame) -> Iterator[DataFrame]:
+    """(node, tokens) for the nodes in the columns of ``nodes``, stored while in here, so that texts are hashed once for all uses.
 
-    Only sets that may be in a pair are sent; a filter of fixed size tells which.
+    A filter of fixed size picks them, so some others come along. Several tasks may send the same node.
     """
-    slots = F.array(*[F.pmod(c, F.lit(1 << FILTER_BITS)).cast("int") for c in ("a", "b")])
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[np.asarray(pairs.select(F.explode(slots).alias("slot")).distinct().toArrow()["slot"])] = True
-    wanted = np.packbits(wanted)
+    wanted = _slots(nodes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = np.unpackbits(wanted).astype(bool)
         sent: set[int] = set()
         for _, tokens, first, _, _ in _each(batches, units):
             nodes = set_keys(tokens, first).view(np.int64)
             rows = []
-            for k in np.flatnonzero(here[nodes & ((1 << FILTER_BITS) - 1)] & (np.diff(first) > 0)).tolist():
+            for k in np.flatnonzero(_pass(nodes, wanted) & (np.diff(first) > 0)).tolist():
                 if int(nodes[k]) not in sent:
                     sent.add(int(nodes[k]))
                     rows.append(k)
@@ -306,7 +324,20 @@ def verify(docs: DataFrame, units: Units, pairs: DataFrame, percent: int) -> Dat
             values = [tokens[first[k] : first[k + 1]].view(np.int64) for k in rows]
             yield pa.RecordBatch.from_arrays([pa.array(nodes[rows]), pa.array(values, pa.list_(pa.int64()))], ["node", "tokens"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(read, "node long, tokens array<long>")
+    spark, columns = docs.sparkSession, "node long, tokens array<long>"
+    folder = f"{work_dir(spark)}/sets-{uuid.uuid4().hex}"
+    try:
+        docs.select("doc_id", "text").mapInArrow(read, columns).write.parquet(folder)
+        yield spark.read.schema(columns).parquet(folder)
+    finally:
+        remove_own(spark, folder)
+
+
+def verify(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose nodes a and b have a Jaccard similarity of ``percent`` or more.
+
+    ``sets`` are the ``token_sets`` of all these nodes.
+    """
     sets = sets.groupBy("node").agg(F.first("tokens").alias("tokens"))
     shared = F.size(F.array_intersect("x", "y"))
     return (

@@ -16,9 +16,10 @@ from ordersmith.llm.license_texts import BSD, GPL, ISC, MIT
 from ordersmith.llm.licenses import scan_licenses
 from ordersmith.llm.mixing import mix_sources, take_mix
 from ordersmith.llm.near_documents import drop_near_copies, link_documents
-from ordersmith.llm.near_lines import drop_repeated_lines, line_report
+from ordersmith.llm.near_lines import drop_repeated_lines, line_report, line_words
 from ordersmith.llm.packing import first_fit_decreasing, pack_documents
 from ordersmith.llm.pseudonyms import pseudonymise
+from ordersmith.llm.setjoin import profile, token_sets, verify
 from ordersmith.llm.tokens import WordTokenizer, tokenizer_json
 from ordersmith.llm.wordpiece import PieceCounter, count_tokens, vocabulary
 
@@ -257,3 +258,13 @@ def test_vectors_share_a_cell_however_many_directions(directions):
     place = rng.uniform(0, WIDTH, gap.shape)
     shared = (np.floor((place + gap) / WIDTH) == 0).all(2).any(1)
     assert shared.mean() > RECALL - 0.006
+
+
+def test_texts_are_hashed_once_for_all_comparisons(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e f"), (3, "a b x y z")], "doc_id long, text string")
+    nodes = [r["node"] for r in profile(docs, line_words)[0].orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame([(nodes[0], nodes[1]), (nodes[0], nodes[2])], "a long, b long")
+    with token_sets(docs, line_words, pairs) as sets:
+        found = verify(sets, pairs, 80)
+        assert [tuple(r) for r in found.collect()] == [(nodes[0], nodes[1])]
+        assert "MapInArrow" not in found._jdf.queryExecution().toString()
