@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -65,8 +66,9 @@ def link_by_bands(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Components of documents that share a band and have a Jaccard similarity of ``percent`` or more.
 
     Takes and returns what ``link_documents`` does, but reads far fewer keys of
-    long documents, at the price of a rare missed pair."""
-    return link_documents(docs, percent, lambda rarity, percent: bands)
+    long documents, at the price of a rare missed pair. Where too many share a
+    band to compare all, their rarest shingles find the rest."""
+    return link_documents(docs, percent, bands)
 
 
 def _hex(rows: np.ndarray) -> pa.Array:
@@ -79,12 +81,15 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return _hex(signatures(texts))
 
 
-def _with_successors(docs: DataFrame, parts: int) -> DataFrame:
+def _with_successors(docs: DataFrame, parts: int, groups: DataFrame | None) -> DataFrame:
     """Documents (doc_id, text) dealt into ``parts`` ranges of ids, sorted, each range followed by the next one's first.
 
     The borders are ids of the table itself, so only a range's first document
     is sent twice; the very first one also closes the last range. Returns
-    doc_id, text and ``helper``, which marks the second copies.
+    doc_id, text, component_id and ``helper``, which marks the second copies.
+
+    Rows of ``groups`` (doc_id, component_id) are dealt with them and stand
+    before the documents of their id; only these have a component_id.
     """
     steps = [k / parts for k in range(1, parts)] or [0.5]
     low, borders = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", steps, 100_000)).first()
@@ -100,11 +105,15 @@ def _with_successors(docs: DataFrame, parts: int) -> DataFrame:
             found.append([own, {"part": (part - 2) % len(borders) + 1, "helper": True}] if first else [own])
         return pa.array(found, pa.list_(pa.struct([("part", pa.int32()), ("helper", pa.bool_())])))
 
-    dealt = docs.select("doc_id", "text", F.explode(places("doc_id")).alias("at")).select("doc_id", "text", "at.*")
-    return dealt.repartition(parts, "part").sortWithinPartitions("part", "helper", "doc_id", "text").drop("part")
+    rows = docs.select("doc_id", "text", F.lit(None).cast("long").alias("component_id"), F.explode(places("doc_id")).alias("at"))
+    if groups is not None:
+        told = groups.where("doc_id is not null").select("doc_id", F.lit(None).cast("string"), "component_id", places("doc_id")[0])
+        rows = rows.union(told)
+    dealt = rows.select("doc_id", "text", "component_id", "at.*").repartition(parts, "part")
+    return dealt.sortWithinPartitions("part", "helper", "doc_id", F.desc_nulls_last("component_id"), "text").drop("part")
 
 
-def edit_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
+def edit_documents(docs: DataFrame, parts: int | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Fingerprint each text of ``docs`` (doc_id, text) before and after an edit.
 
     The edit replaces the last quarter of a text's characters by as many first
@@ -112,13 +121,17 @@ def edit_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, and
     the likeness of the fingerprint to the edited text's (near_edited) and to
     the next document's (near_next). A null text counts as empty, and rows
-    without an id stand before all others.
+    without an id stand before all others. With ``groups`` (doc_id, component_id),
+    one row for each id, the component_id follows; null for rows without an id.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept, component = None, pa.nulls(1, pa.int64())
         for batch in batches:
+            known = batch["component_id"]
+            component = pc.fill_null_forward(pa.concat_arrays([component.slice(len(component) - 1), known])).slice(1)
+            batch = batch.set_column(2, "component_id", pc.if_else(batch["doc_id"].is_valid(), component, None)).filter(known.is_null())
             for start in range(0, batch.num_rows, 500):
                 rows = pa.Table.from_batches([batch.slice(start, 500)])
                 rows = pa.concat_tables([kept, rows]) if kept is not None else rows
@@ -137,11 +150,14 @@ def edit_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
                     "edited_fingerprint": _hex(after),
                     "near_edited": pa.array((before[own] == after).mean(1)),
                     "near_next": pa.array((before[own] == before[own + 1]).mean(1)),
+                    "component_id": rows["component_id"].combine_chunks().take(pa.array(own)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
     columns = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string"
-    return _with_successors(docs, parts).mapInArrow(edit, columns + ", near_edited double, near_next double")
+    columns += ", near_edited double, near_next double, component_id long"
+    edited = _with_successors(docs, parts, groups).mapInArrow(edit, columns)
+    return edited if groups is not None else edited.drop("component_id")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -151,7 +167,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     reach; null for rows without an id.
     """
     groups = link_by_bands(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return edit_documents(docs).join(groups, "doc_id", "left")
+    return edit_documents(docs, groups=groups)
 
 
 def fingerprints_query(spark, tables_dir: str) -> DataFrame:

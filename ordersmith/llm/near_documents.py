@@ -23,7 +23,18 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
 from ordersmith.llm.rows import row_key
-from ordersmith.llm.setjoin import candidates, further_pairs, least_matching, postings, prefix, profile, sorted_lists, token_sets, verify
+from ordersmith.llm.setjoin import (
+    PARTNERS,
+    candidates,
+    further_pairs,
+    least_matching,
+    postings,
+    prefix,
+    profile,
+    sorted_lists,
+    token_sets,
+    verify,
+)
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
 from ordersmith.session import stored
 
@@ -70,26 +81,67 @@ def heavy_light_keys(rarity: np.ndarray, percent: int):
     return keys
 
 
-def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_light_keys) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = 80, first_keys: Callable | None = None) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has doc_id and text. Returns, for each row, doc_id, n_shingles and
     component_id, the smallest id that links reach. Documents without words are
     linked with nothing. Rows that repeat an id are one document; rows without
     an id give a component without an id unless a linked one has it.
-    ``keys(rarity, percent)`` gives the function that chooses what to index of each set.
+
+    ``first_keys`` chooses what else to index of each set. Documents are then
+    linked by these keys, and by rare shingles only those that share a key with
+    so many others that not all of them were compared.
     """
     units, rarity = profile(docs, document_shingles)
-    lists = sorted_lists(postings(docs, document_shingles, keys(rarity, percent), least_matching(percent)))
-    found = stored(candidates(lists, percent, CENTRES))
+    keys = heavy_light_keys(rarity, percent)
+    if first_keys:
+        groups, _, crowded = _linked(docs, first_keys, percent, 1)
+        crowded = stored(crowded.select("node").distinct())
+        if not crowded.isEmpty():
+            groups = _by_shingles(docs, keys, percent, groups, crowded)
+    else:
+        groups = _by_shingles(docs, keys, percent)
+
+    # Documents without words have node 0; each keeps a component of its own.
+    rooted = units.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lowest = rooted.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    full = rooted.where("size > 0").join(lowest, "root").select("doc_id", "size", "component_id")
+    every = full.union(rooted.where("size = 0").select("doc_id", "size", "doc_id"))
+    return every.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id")
+
+
+def _by_shingles(
+    docs: DataFrame, keys: Callable, percent: int, groups: DataFrame | None = None, nodes: DataFrame | None = None
+) -> DataFrame:
+    """Components by rare shingles, of all sets or of ``nodes``, where crowded lists are compared to the end."""
+    groups, pairs, open_ = _linked(docs, keys, percent, PARTNERS, groups, nodes)
+    more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y")
+    return _merged(docs, groups, more.join(pairs, ["a", "b"], "left_anti"), percent)
+
+
+def _linked(
+    docs: DataFrame, keys: Callable, percent: int, partners: int, groups: DataFrame | None = None, nodes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Components after comparing each set with a few that share a key, the pairs, and entries of lists to compare further.
+
+    Those are the crowded lists that still hold several components. ``groups``
+    are components known before, ``nodes`` the sets to compare if not all.
+    """
+    lists = sorted_lists(postings(docs, document_shingles, keys, least_matching(percent), nodes))
+    found = stored(candidates(lists, percent, CENTRES, partners))
     pairs = stored(found.where("token is null").select("a", "b").distinct())
-    # One link is enough to join a component, so each document is first compared with one
-    # candidate, then with those of other components. Few components are left for the crowded lists.
-    tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    with token_sets(docs, document_shingles, tried) as sets:
-        groups = connected_components(verify(sets, tried, percent))
+    if groups is None:
+        # One link is enough to join a component, so each document is first compared with one
+        # candidate, then with those of other components. Few components are left for the crowded lists.
+        tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        with token_sets(docs, document_shingles, tried) as sets:
+            groups = connected_components(verify(sets, tried, percent))
+        apart = pairs.join(tried, ["a", "b"], "left_anti")
+    else:
+        apart = pairs
     named = [groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
-    apart = pairs.join(tried, ["a", "b"], "left_anti").join(named[0], "a", "left").join(named[1], "b", "left")
+    apart = apart.join(named[0], "a", "left").join(named[1], "b", "left")
     apart = apart.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
     groups = _merged(docs, groups, apart, percent)
 
@@ -100,16 +152,7 @@ def link_documents(docs: DataFrame, percent: int = 80, keys: Callable = heavy_li
     mains = entries.groupBy("token").agg(
         F.min_by("group", F.struct("pos", "node")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
-    open_ = stored(entries.join(mains.where("low < high"), "token"))
-    more = further_pairs(open_.where("group != main"), open_, percent, "group_x != group_y")
-    groups = _merged(docs, groups, more.join(pairs, ["a", "b"], "left_anti"), percent)
-
-    # Documents without words have node 0; each keeps a component of its own.
-    rooted = units.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = rooted.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    full = rooted.where("size > 0").join(lowest, "root").select("doc_id", "size", "component_id")
-    every = full.union(rooted.where("size = 0").select("doc_id", "size", "doc_id"))
-    return every.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id")
+    return groups, pairs, stored(entries.join(mains.where("low < high"), "token"))
 
 
 def _merged(docs: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

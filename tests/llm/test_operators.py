@@ -10,16 +10,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordersmith.llm.embeddings import RECALL, SEED, WIDTH, link_vectors, tables_for
-from ordersmith.llm.fingerprints import edit_documents, fingerprint_documents, link_by_bands
+from ordersmith.llm.fingerprints import bands, edit_documents, fingerprint_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
 from ordersmith.llm.license_texts import BSD, GPL, ISC, MIT
 from ordersmith.llm.licenses import scan_licenses
 from ordersmith.llm.mixing import mix_sources, take_mix
-from ordersmith.llm.near_documents import drop_near_copies, link_documents
+from ordersmith.llm.near_documents import document_shingles, drop_near_copies, link_documents
 from ordersmith.llm.near_lines import drop_repeated_lines, line_report, line_words
 from ordersmith.llm.packing import first_fit_decreasing, pack_documents
 from ordersmith.llm.pseudonyms import pseudonymise
-from ordersmith.llm.setjoin import profile, token_sets, verify
+from ordersmith.llm.setjoin import candidates, postings, profile, sorted_lists, token_sets, verify
 from ordersmith.llm.tokens import WordTokenizer, tokenizer_json
 from ordersmith.llm.wordpiece import PieceCounter, count_tokens, vocabulary
 
@@ -260,6 +260,19 @@ def test_vectors_share_a_cell_however_many_directions(directions):
     assert shared.mean() > RECALL - 0.006
 
 
+def test_crowded_bands_take_few_pairs_and_miss_nothing(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:at], f"new{at}", *words[at + 1 :]]) for at in range(0, 300, 3)]  # near copies of one text
+    shared = " ".join(f"s{i}" for i in range(200))
+    texts += [f"{shared} " + " ".join(f"t{k}x{i}" for i in range(60 + k % 3)) for k in range(60)]  # much in common, yet too little
+    texts += [f"{texts[159]} end", f"{texts[158]} end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(link_by_bands(docs))
+    assert [got[k]["component_id"] for k in range(162)] == [0] * 100 + list(range(100, 160)) + [159, 158]
+    lists = sorted_lists(postings(docs.where("doc_id < 100"), document_shingles, bands, 4))
+    assert candidates(lists, 80, 16, 1).where("token is null").select("a", "b").distinct().count() < 8 * 100
+
+
 def test_texts_are_hashed_once_for_all_comparisons(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e f"), (3, "a b x y z")], "doc_id long, text string")
     nodes = [r["node"] for r in profile(docs, line_words)[0].orderBy("doc_id").collect()]
