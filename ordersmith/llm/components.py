@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.session import stored
 
 
+def _both(one: Column, other: Column, rows: DataFrame) -> DataFrame:
+    """Two rows (a, b) for each of ``rows``."""
+    pair = "struct<a: bigint, b: bigint>"
+    return rows.select(F.explode(F.array(one.cast(pair), other.cast(pair))).alias("link")).select("link.a", "link.b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): the smallest node of its component.
 
@@ -20,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a")
-        small = small.select("a", "low").union(small.where("b > low").select("b", "low"))
-        links = stored(small.toDF("a", "b").distinct())
+        # In every link, a is the larger node. Both ends of a link come from one row, not from a
+        # second reading, which keeps the plan small.
+        least = _both(F.struct("a", "b"), F.struct("b", "a"), links).groupBy("a").agg(F.min("b").alias("low"))
+        least = least.select(F.col("a").alias("b"), F.least("a", "low").alias("low"))
+        large = links.join(least, "b").select("a", F.col("low").alias("b"))
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
+        links = stored(_both(F.struct("a", "low"), F.struct("b", "low"), small).where("a > b").distinct())
         after = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if after == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
+            return stored(links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct()))
         before = after

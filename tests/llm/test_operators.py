@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ordersmith.llm.components import connected_components
 from ordersmith.llm.embeddings import RECALL, SEED, WIDTH, link_vectors, tables_for
 from ordersmith.llm.fingerprints import bands, edit_documents, fingerprint_documents, link_by_bands
 from ordersmith.llm.language import identify, learn
@@ -281,3 +282,12 @@ def test_texts_are_hashed_once_for_all_comparisons(spark):
         found = verify(sets, pairs, 80)
         assert [tuple(r) for r in found.collect()] == [(nodes[0], nodes[1])]
         assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
+def test_components_are_stored_and_whole(spark):
+    edges = [(k, k + 1) for k in range(-40, 0)] + [(100, k) for k in range(101, 140)] + [(7, 7), (9, 8)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    wanted = {k: -40 for k in range(-40, 1)} | {k: 100 for k in range(100, 140)} | {8: 8, 9: 8}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(wanted) and dict(rows) == wanted
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()  # each use reads it without a shuffle
