@@ -13,7 +13,6 @@ chance collisions there only change the order, never the result.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, set_keys, slices
-from ordersmith.session import remove_own, stored, work_dir
+from ordersmith.session import remove_own, stored
 
 COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
@@ -324,13 +323,11 @@ def token_sets(docs: DataFrame, units: Units, nodes: DataFrame) -> Iterator[Data
             values = [tokens[first[k] : first[k + 1]].view(np.int64) for k in rows]
             yield pa.RecordBatch.from_arrays([pa.array(nodes[rows]), pa.array(values, pa.list_(pa.int64()))], ["node", "tokens"])
 
-    spark, columns = docs.sparkSession, "node long, tokens array<long>"
-    folder = f"{work_dir(spark)}/sets-{uuid.uuid4().hex}"
+    sets = stored(docs.select("doc_id", "text").mapInArrow(read, "node long, tokens array<long>"))
     try:
-        docs.select("doc_id", "text").mapInArrow(read, columns).write.parquet(folder)
-        yield spark.read.schema(columns).parquet(folder)
+        yield sets
     finally:
-        remove_own(spark, folder)
+        remove_own(docs.sparkSession, sets._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def verify(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
