@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.session import stored
+from ordersmith.session import remove_stored, stored, stored_and_any
 
 
 def _both(one: Column, other: Column, rows: DataFrame) -> DataFrame:
@@ -17,23 +17,26 @@ def _both(one: Column, other: Column, rows: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): the smallest node of its component.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours, then its smaller ones, to its smallest neighbour. The edges
-    turn into stars after a number of rounds that grows with the logarithm of
-    their number. Nodes with very many neighbours are aggregated before the
-    shuffle and joined by key, so none meets in one task as a group.
+    Alternates two steps until only stars are left: every node links its larger
+    neighbours, then its smaller ones, to its smallest neighbour. The number of
+    rounds grows with the logarithm of the number of edges; stars need none.
+    Nodes with very many neighbours are aggregated before the shuffle and
+    joined by key, so none meets in one task as a group.
     """
     links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
     while True:
         # In every link, a is the larger node. Both ends of a link come from one row, not from a
         # second reading, which keeps the plan small.
-        least = _both(F.struct("a", "b"), F.struct("b", "a"), links).groupBy("a").agg(F.min("b").alias("low"))
-        least = least.select(F.col("a").alias("b"), F.least("a", "low").alias("low"))
-        large = links.join(least, "b").select("a", F.col("low").alias("b"))
+        ends = _both(F.struct("a", "b"), F.struct("b", "a"), links).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        # In a star, the centre has larger neighbours only, and every other node has one neighbour.
+        nodes, unfinished = stored_and_any(ends, "low < a and low < high")
+        least = nodes.select(F.col("a").alias("node"), F.least("a", "low").alias("root"))
+        if not unfinished:
+            remove_stored(links)
+            return least
+        large = links.join(least.toDF("b", "low"), "b").select("a", F.col("low").alias("b"))
         small = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
+        used = links, nodes
         links = stored(_both(F.struct("a", "low"), F.struct("b", "low"), small).where("a > b").distinct())
-        after = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if after == before:
-            return stored(links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct()))
-        before = after
+        for table in used:
+            remove_stored(table)

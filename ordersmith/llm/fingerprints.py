@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType
 
 from ordersmith.llm.near_documents import link_documents
 from ordersmith.llm.words import mix, plain, shingle_hashes, slices, word_hashes
+from ordersmith.session import stored
 
 PERMUTATIONS = 64
 BANDS = 16
@@ -166,7 +167,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that links found by ``link_by_bands``
     reach; null for rows without an id.
     """
-    groups = link_by_bands(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    # Stored, so that the files this takes are gone when the texts are shuffled.
+    groups = stored(link_by_bands(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
     return edit_documents(docs, groups=groups)
 
 

@@ -36,7 +36,7 @@ from ordersmith.llm.setjoin import (
     verify,
 )
 from ordersmith.llm.words import distinct, mix, shingle_hashes, word_hashes
-from ordersmith.session import stored
+from ordersmith.session import remove_stored, stored, stored_and_any
 
 CENTRES = 16  # sets of a list that others are paired with at once
 SCAN_COST = 4  # scanning a list's entry and checking its pairs, in units of writing one entry
@@ -97,8 +97,8 @@ def link_documents(docs: DataFrame, percent: int = 80, first_keys: Callable | No
     keys = heavy_light_keys(rarity, percent)
     if first_keys:
         groups, _, crowded = _linked(docs, first_keys, percent, 1)
-        crowded = stored(crowded.select("node").distinct())
-        if not crowded.isEmpty():
+        crowded, some = stored_and_any(crowded.select("node").distinct())
+        if some:
             groups = _by_shingles(docs, keys, percent, groups, crowded)
     else:
         groups = _by_shingles(docs, keys, percent)
@@ -107,7 +107,7 @@ def link_documents(docs: DataFrame, percent: int = 80, first_keys: Callable | No
     rooted = units.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     full = rooted.where("size > 0").join(lowest, "root").select("doc_id", "size", "component_id")
-    every = full.union(rooted.where("size = 0").select("doc_id", "size", "doc_id"))
+    every = full.union(units.where("size = 0").select("doc_id", "size", "doc_id"))
     return every.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id")
 
 
@@ -157,11 +157,13 @@ def _linked(
 
 def _merged(docs: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Components after joining those that similar ones among ``pairs`` connect."""
-    pairs = stored(pairs)
-    if pairs.isEmpty():
+    pairs, some = stored_and_any(pairs)
+    if not some:
         return groups
     with token_sets(docs, document_shingles, pairs) as sets:
-        return connected_components(groups.toDF("a", "b").union(verify(sets, pairs, percent)))
+        merged = connected_components(groups.toDF("a", "b").union(verify(sets, pairs, percent)))
+    remove_stored(pairs)
+    return merged
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ordersmith.llm.rows import in_small_batches
 from ordersmith.llm.words import plain, set_keys, slices
-from ordersmith.session import remove_own, stored
+from ordersmith.session import freed_shuffles, remove_stored, stored
 
 COUNT_BITS = 20  # size of the table of token counts
 PARTS = 16  # in which tasks send it
@@ -291,7 +291,9 @@ def _slots(nodes: DataFrame) -> np.ndarray:
     """A filter of fixed size, as packed bits, that all nodes in any column of ``nodes`` pass and few others."""
     slots = F.array(*[F.pmod(c, F.lit(1 << FILTER_BITS)).cast("int") for c in nodes.columns])
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[np.asarray(nodes.select(F.explode(slots).alias("slot")).where("slot is not null").distinct().toArrow()["slot"])] = True
+    with freed_shuffles(nodes.sparkSession):
+        found = nodes.select(F.explode(slots).alias("slot")).where("slot is not null").distinct().toArrow()
+    wanted[np.asarray(found["slot"])] = True
     return np.packbits(wanted)
 
 
@@ -327,7 +329,7 @@ def token_sets(docs: DataFrame, units: Units, nodes: DataFrame) -> Iterator[Data
     try:
         yield sets
     finally:
-        remove_own(docs.sparkSession, sets._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        remove_stored(sets)
 
 
 def verify(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

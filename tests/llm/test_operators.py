@@ -291,3 +291,20 @@ def test_components_are_stored_and_whole(spark):
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(wanted) and dict(rows) == wanted
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()  # each use reads it without a shuffle
+
+
+def test_components_of_stars_take_no_rounds_and_leave_one_table(spark):
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(context.getCheckpointDir())
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    tables = {e.getPath().getName() for e in files.listStatus(folder)}
+    stars = spark.createDataFrame([(k % 5, k) for k in range(5, 100)], "a long, b long")
+    context.setJobGroup("stars", "components of stars")
+    try:
+        found = connected_components(stars)
+        jobs = len(context.statusTracker().getJobIdsForGroup("stars"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in found.collect()} == {(k, k % 5) for k in range(100)}
+    assert jobs <= 4
+    assert len({e.getPath().getName() for e in files.listStatus(folder)} - tables) == 1
